@@ -10,7 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelake.operators import bronze, serving
+from chargelake.operators import (
+    approx,
+    bronze,
+    calendar,
+    energy_cost,
+    landing,
+    load,
+    prices,
+    quality,
+    sequences,
+    serving,
+    session_meta,
+    solar,
+    stations,
+)
 from chargelake.plans import layers
 from chargelake.session import use_utc
 from chargelake.sources.tables import Tables
@@ -96,3 +110,304 @@ def monthly_site_energy(spark: SparkSession, folder: str) -> DataFrame:
 def top_sessions_by_energy(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k sessions with the most energy at each site."""
     return serving.top_sessions_by_energy(layers.session_summary(_tables(spark, folder)), k)
+
+
+# --- quality --------------------------------------------------------------------
+
+
+def check_reading_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with a missing or unparseable reading time or session start."""
+    return quality.reading_timestamp_counts(_tables(spark, folder).meter_log)
+
+
+def check_session_uid_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Session keys occurring more than once among the sessions."""
+    return quality.duplicated_keys(layers.silver_sessions(_tables(spark, folder)))
+
+
+def check_session_uid_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose key is NULL."""
+    return quality.null_keys(layers.silver_sessions(_tables(spark, folder)))
+
+
+def plausibility_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions reporting over 200 kWh within at most four hours plugged in."""
+    return quality.implausible_sessions(layers.session_summary(_tables(spark, folder)))
+
+
+def measure_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Junk, NaN and NULL measure cells per site and column."""
+    return quality.measure_parse_failures(_tables(spark, folder).meter_log)
+
+
+def duplicate_readings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter file, lines repeating an earlier line verbatim."""
+    return quality.duplicate_readings(_tables(spark, folder).meter_log)
+
+
+def pilot_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose current exceeds the offered pilot."""
+    return quality.pilot_violations(layers.silver_readings(_tables(spark, folder)))
+
+
+def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Child keys without a parent across the lake's tables."""
+    t = _tables(spark, folder)
+    return quality.referential_integrity(
+        layers.silver_sessions(t), t.session_meta, t.charging_sites, t.station_snapshots, t.pv_readings, t.pv_systems
+    )
+
+
+def source_freshness(spark, folder, as_of=None, warn_hours: float = 24.0, error_hours: float = 48.0) -> DataFrame:
+    """Age of each source's newest record at ``as_of`` (now by default)."""
+    t = _tables(spark, folder)
+    sources = {
+        "meter_log": (t.meter_log, "file_modified_at"),
+        "session_meta": (t.session_meta, "updated_at"),
+        "pv_readings": (t.pv_readings, "ts"),
+        "grid_prices": (t.grid_prices, "interval_start"),
+    }
+    return quality.source_freshness(sources, as_of, warn_hours, error_hours)
+
+
+def counter_decrease_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose energy counter goes down."""
+    return sequences.counter_decreases(layers.silver_readings(_tables(spark, folder)))
+
+
+def reading_gap_report(spark: SparkSession, folder: str, min_gap_s: int = 300) -> DataFrame:
+    """Sessions with long silences between readings."""
+    return sequences.reading_gaps(layers.silver_readings(_tables(spark, folder)), min_gap_s)
+
+
+def overlapping_sessions_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sessions of one station with overlapping reading spans."""
+    return load.overlapping_sessions(layers.silver_readings(_tables(spark, folder)))
+
+
+# --- landing folder ---------------------------------------------------------------
+
+
+def landing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every listed file and of meter files missing from the listing."""
+    t = _tables(spark, folder)
+    return landing.landing_reconcile(t.landed_files, t.meter_log)
+
+
+def late_file_report(spark: SparkSession, folder: str, min_delay_hours: float = 48.0) -> DataFrame:
+    """Meter files that landed long after their session started."""
+    return landing.late_files(_tables(spark, folder).meter_log, min_delay_hours)
+
+
+def resent_file_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Session keys fed by more than one landed file."""
+    return landing.resent_collisions(_tables(spark, folder).meter_log)
+
+
+# --- sessions over time -------------------------------------------------------------
+
+
+def session_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy each session drew in each clock hour."""
+    return sequences.session_hourly_energy(layers.silver_readings(_tables(spark, folder)))
+
+
+def charging_state_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each session spent in each charging state."""
+    return sequences.state_durations(layers.silver_readings(_tables(spark, folder)))
+
+
+def site_load_profile_15min(spark: SparkSession, folder: str) -> DataFrame:
+    """Site load per quarter hour."""
+    return load.site_load_profile(layers.silver_readings(_tables(spark, folder)))
+
+
+def site_monthly_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly peak quarter-hour load per site."""
+    return load.monthly_peak_demand(load.site_load_profile(layers.silver_readings(_tables(spark, folder))))
+
+
+def capacity_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter hours in which a site's load exceeded its service capacity."""
+    t = _tables(spark, folder)
+    return load.capacity_exceedance(load.site_load_profile(layers.silver_readings(t)), t.charging_sites)
+
+
+def concurrent_sessions_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Most sessions plugged in at once, per site and day."""
+    return load.concurrent_sessions_peak(layers.silver_readings(_tables(spark, folder)))
+
+
+def station_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each station was occupied and charging, per day."""
+    return load.station_utilization_daily(layers.silver_readings(_tables(spark, folder)))
+
+
+def hourly_load_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy and sessions by hour of day per site."""
+    t = _tables(spark, folder)
+    return load.hourly_load_shape(sequences.session_hourly_energy(layers.silver_readings(t)))
+
+
+# --- API session records --------------------------------------------------------------
+
+
+def session_metadata_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest version of each API session record."""
+    return session_meta.latest_versions(_tables(spark, folder).session_meta)
+
+
+def _enriched(t: Tables) -> DataFrame:
+    return session_meta.enrich_sessions(layers.session_summary(t), session_meta.latest_versions(t.session_meta))
+
+
+def session_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered sessions with driver, API energy, disconnect time and latest request."""
+    return _enriched(_tables(spark, folder))
+
+
+def energy_vs_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered against requested energy per session."""
+    return session_meta.energy_vs_request(_enriched(_tables(spark, folder)))
+
+
+def user_monthly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, energy and sites per driver and month."""
+    return session_meta.user_monthly_usage(_enriched(_tables(spark, folder)))
+
+
+def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly driver cohorts and their activity by age in months."""
+    return session_meta.user_cohorts(session_meta.latest_versions(_tables(spark, folder).session_meta))
+
+
+def approx_distinct_users_by_site_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct drivers per site and month."""
+    return session_meta.approx_distinct_users(_tables(spark, folder).session_meta)
+
+
+# --- stations -------------------------------------------------------------------------
+
+
+def station_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's configuration from its latest export."""
+    return stations.current(_tables(spark, folder).station_snapshots)
+
+
+def sessions_station_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session with the station configuration valid at its start."""
+    t = _tables(spark, folder)
+    return stations.as_of(layers.session_summary(t), stations.history(t.station_snapshots))
+
+
+def date_dimension(spark: SparkSession, folder: str, first=None, last=None) -> DataFrame:
+    """One row per day over the sessions' date range."""
+    return calendar.date_dimension(layers.silver_sessions(_tables(spark, folder)), first, last)
+
+
+# --- solar and prices -------------------------------------------------------------------
+
+
+def solar_readings_scan(spark, folder, system_ids=None, first=None, last=None) -> DataFrame:
+    """Solar readings of chosen systems within a date range."""
+    return solar.scan_readings(_tables(spark, folder).pv_readings, system_ids, first, last)
+
+
+def hourly_solar_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly solar kWh per system."""
+    return solar.hourly_production(_tables(spark, folder).pv_readings)
+
+
+def solar_daily_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily solar kWh and reporting coverage per system."""
+    return solar.daily_production(solar.hourly_production(_tables(spark, folder).pv_readings))
+
+
+def pv_system_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest typed metadata per solar system."""
+    return solar.system_dimension(_tables(spark, folder).pv_systems)
+
+
+def solar_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly capacity factor and performance ratio per system."""
+    t = _tables(spark, folder)
+    return solar.monthly_performance(solar.hourly_production(t.pv_readings), solar.system_dimension(t.pv_systems))
+
+
+def underperforming_systems(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """System-months whose performance ratio falls below the threshold."""
+    t = _tables(spark, folder)
+    dim = solar.system_dimension(t.pv_systems)
+    perf = solar.monthly_performance(solar.hourly_production(t.pv_readings), dim)
+    return solar.underperforming(perf, dim, threshold)
+
+
+def pv_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with missing quarter-hour solar readings."""
+    return solar.data_gaps(_tables(spark, folder).pv_readings)
+
+
+def hourly_grid_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean price per node and market."""
+    return prices.hourly_prices(_tables(spark, folder).grid_prices)
+
+
+def price_daily_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily low, high and spread of hourly prices per node."""
+    return prices.daily_spread(prices.hourly_prices(_tables(spark, folder).grid_prices))
+
+
+def _hourly_energy(t: Tables) -> DataFrame:
+    return sequences.session_hourly_energy(layers.silver_readings(t))
+
+
+def _rt_prices(t: Tables) -> DataFrame:
+    return prices.real_time(prices.hourly_prices(t.grid_prices))
+
+
+def session_energy_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Wholesale cost of each session's energy."""
+    t = _tables(spark, folder)
+    return energy_cost.session_energy_cost(_hourly_energy(t), t.charging_sites, _rt_prices(t))
+
+
+def site_daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily wholesale cost of charging per site."""
+    t = _tables(spark, folder)
+    return energy_cost.site_daily_cost(_hourly_energy(t), t.charging_sites, _rt_prices(t))
+
+
+def _solar_offset(t: Tables) -> DataFrame:
+    site_solar = solar.site_hourly_production(
+        solar.hourly_production(t.pv_readings), solar.system_dimension(t.pv_systems)
+    )
+    return energy_cost.solar_offset_hourly(_hourly_energy(t), site_solar)
+
+
+def solar_offset_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """EV demand against on-site solar per site and hour."""
+    return _solar_offset(_tables(spark, folder))
+
+
+def solar_peak_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Charging cost at actual hours versus at the day's solar peak."""
+    t = _tables(spark, folder)
+    return energy_cost.solar_peak_savings(_solar_offset(t), t.charging_sites, _rt_prices(t))
+
+
+# --- approximate statistics ------------------------------------------------------------
+
+
+def approx_power_quantiles_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate power percentiles per station."""
+    return approx.power_quantiles_by_station(layers.silver_readings(_tables(spark, folder)))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate plug-in duration percentiles per site."""
+    return approx.duration_quantiles_by_site(layers.session_summary(_tables(spark, folder)))
+
+
+def approx_price_quantiles_by_node(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price percentiles per node and month."""
+    return approx.price_quantiles_by_node_month(_tables(spark, folder).grid_prices)
