@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 READING_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # Session start text built from a file name: yyyy-MM-ddTHH:mm:ss.<fraction>.
-START_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+$"
+START_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,34 +36,17 @@ def parse_reading_ts(c: Column | str) -> Column:
 def parse_start_ts(c: Column | str) -> Column:
     """Session start text to a zoneless timestamp (NULL when invalid).
 
-    Built from its parts so that the result does not depend on the session
-    time zone; the fraction keeps up to microsecond precision.
+    The shape is checked first, so only ``yyyy-MM-ddTHH:mm:ss.<fraction>`` is
+    accepted; the cast then rejects impossible dates and times. The result
+    does not depend on the session time zone.
     """
     s = _col(c)
-    valid = s.rlike(START_TEXT_PATTERN)
-
-    def part(pos: int, length: int, kind: str) -> Column:
-        return F.when(valid, F.substring(s, pos, length)).try_cast(kind)
-
-    return F.try_make_timestamp_ntz(
-        part(1, 4, "int"),
-        part(6, 2, "int"),
-        part(9, 2, "int"),
-        part(12, 2, "int"),
-        part(15, 2, "int"),
-        part(18, 64, "decimal(16,6)"),
-    )
+    return F.when(s.rlike(START_TEXT_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def ntz_as_utc(c: Column | str) -> Column:
-    """Read a zoneless timestamp as a UTC instant, whatever the session zone."""
-    t = _col(c)
-    return F.make_timestamp(
-        F.year(t),
-        F.month(t),
-        F.dayofmonth(t),
-        F.hour(t),
-        F.minute(t),
-        F.date_format(t, "ss.SSSSSS").cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
+    """Read a zoneless timestamp as a UTC instant, whatever the session zone.
+
+    The wall-clock text with an explicit ``Z`` suffix casts to the instant.
+    """
+    return F.concat(_col(c).cast("string"), F.lit("Z")).cast("timestamp")

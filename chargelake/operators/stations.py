@@ -74,9 +74,14 @@ def as_of(sessions: DataFrame, scd2: DataFrame) -> DataFrame:
     Validity intervals of a station do not overlap, so at most one version
     matches; sessions without one keep NULLs.
     """
+    # The session date is the start's UTC date, so its month buckets the start.
     s = sessions.select(
-        "session_uid", *STATION_KEY, "session_start_ts", ntz_as_utc("session_start_ts").alias("__start")
-    ).withColumn("__month", F.trunc(F.to_date("__start"), "month"))
+        "session_uid",
+        *STATION_KEY,
+        "session_start_ts",
+        ntz_as_utc("session_start_ts").alias("__start"),
+        F.trunc("session_dt", "month").alias("__month"),
+    )
     version_cols = [*ATTRIBUTES, "valid_from", "valid_to"]
     closed = scd2.where(F.col("valid_to").isNotNull()).select(
         *STATION_KEY,
