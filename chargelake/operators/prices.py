@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.functions import exact_mean
+
 # Market of the real-time prices used to cost charging.
 REAL_TIME_MARKET = "RTM"
 
@@ -15,12 +17,16 @@ def distinct_prices(grid_prices: DataFrame) -> DataFrame:
 
 
 def hourly_prices(grid_prices: DataFrame) -> DataFrame:
-    """Mean price per node, market and UTC hour over the reported intervals."""
+    """Mean price per node, market and UTC hour over the reported intervals.
+
+    The mean is exact (decimal sum over the count), so it does not depend on
+    the order in which partial sums meet.
+    """
     return (
         distinct_prices(grid_prices)
         .where(F.col("price_per_mwh").isNotNull())
         .groupBy("node", "market", F.date_trunc("hour", "interval_start").alias("hour"))
-        .agg(F.avg("price_per_mwh").alias("price_per_mwh"), F.count("*").alias("intervals"))
+        .agg(exact_mean("price_per_mwh").alias("price_per_mwh"), F.count("*").alias("intervals"))
     )
 
 
