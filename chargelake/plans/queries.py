@@ -9,6 +9,7 @@ their writes first and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargelake.operators import (
     approx,
@@ -25,8 +26,10 @@ from chargelake.operators import (
     solar,
     stations,
 )
-from chargelake.plans import layers
-from chargelake.session import use_utc
+from chargelake.functions import path_site
+from chargelake.plans import jobs, layers
+from chargelake.plans.storage import Lake, read_bronze
+from chargelake.session import fresh_folder, use_utc
 from chargelake.sources.tables import Tables
 
 
@@ -411,3 +414,130 @@ def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataF
 def approx_price_quantiles_by_node(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price percentiles per node and month."""
     return approx.price_quantiles_by_node_month(_tables(spark, folder).grid_prices)
+
+
+# --- jobs that write the lake ------------------------------------------------------------
+
+
+def _lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(fresh_folder(spark, label))
+
+
+def _first_site(meter_log: DataFrame) -> str:
+    """The alphabetically first site with meter files (one small aggregate)."""
+    row = bronze.meter_files(meter_log).agg(F.min(path_site("file_path")).alias("s")).first()
+    if row["s"] is None:
+        raise FileNotFoundError("no meter files landed")
+    return row["s"]
+
+
+def bronze_ingest_site(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    """Land one site's meter lines in bronze; return the site's stored rows."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-site")
+    site = site or _first_site(t.meter_log)
+    jobs.ingest_site(spark, t.meter_log, lake.bronze, site)
+    return read_bronze(spark, lake.bronze).where(F.col("site") == site)
+
+
+def bronze_ingest_all_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every site's meter lines in bronze; return the stored rows."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-all")
+    jobs.ingest_all_sites(spark, t.meter_log, lake.bronze)
+    return read_bronze(spark, lake.bronze)
+
+
+def bronze_sample_ingest(spark: SparkSession, folder: str, site: str | None = None, n: int = 500) -> DataFrame:
+    """Land at most n meter lines of one site in bronze; return what was stored."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-sample")
+    site = site or _first_site(t.meter_log)
+    jobs.ingest_site(spark, t.meter_log, lake.bronze, site, sample=n)
+    return read_bronze(spark, lake.bronze).where(F.col("site") == site)
+
+
+def bronze_site_count(spark: SparkSession, folder: str, sites=None) -> DataFrame:
+    """Land bronze, then count the rows stored per site."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-count")
+    jobs.ingest_all_sites(spark, t.meter_log, lake.bronze)
+    return jobs.site_row_counts(spark, lake.bronze, sites)
+
+
+def bronze_compaction(spark: SparkSession, folder: str, max_files_per_partition: int = 1) -> DataFrame:
+    """Land bronze in small files, compact each partition, report rows and files."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-compaction")
+    jobs.ingest_all_sites(spark, t.meter_log, lake.bronze)
+    return jobs.compact_bronze(spark, lake, max_files_per_partition)
+
+
+def bronze_incremental_ingest(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    """Append bronze rows of files landed after ``since``; return the rows this run added."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "bronze-increment")
+    return jobs.ingest_increment(spark, t.meter_log, lake, since).rows
+
+
+def _with_silver(spark: SparkSession, folder: str, label: str) -> tuple[Tables, Lake, DataFrame]:
+    t = _tables(spark, folder)
+    lake = _lake(spark, label)
+    jobs.ingest_all_sites(spark, t.meter_log, lake.bronze)
+    counts = jobs.build_silver(spark, lake)
+    return t, lake, counts
+
+
+def silver_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Land bronze, build silver (timestamps checked first); return the stored readings."""
+    _, lake, _ = _with_silver(spark, folder, "silver-readings")
+    return spark.read.parquet(lake.silver_readings)
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Land bronze and build both silver tables; return their row and column counts."""
+    return _with_silver(spark, folder, "silver-build")[2]
+
+
+def silver_backfill_partitions(spark: SparkSession, folder: str, first=None, last=None) -> DataFrame:
+    """Land bronze, then rebuild silver readings for a session-date range only."""
+    t = _tables(spark, folder)
+    lake = _lake(spark, "silver-backfill")
+    jobs.ingest_all_sites(spark, t.meter_log, lake.bronze)
+    return jobs.backfill_silver(spark, lake, first, last)
+
+
+def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and load it into catalog tables; return their counts."""
+    _, lake, _ = _with_silver(spark, folder, "publish")
+    return jobs.publish_silver(spark, lake)
+
+
+def gold_build(spark: SparkSession, folder: str, target: str = jobs.GOLD_NAMESPACE) -> DataFrame:
+    """Build and publish silver, test it, rebuild both marts; return their row counts."""
+    _, lake, _ = _with_silver(spark, folder, "gold")
+    jobs.publish_silver(spark, lake)
+    return jobs.build_gold(spark, lake, target)
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver, catalog and gold in order; return the rebuilt daily mart."""
+    t = _tables(spark, folder)
+    return jobs.refresh_all(spark, t.meter_log, _lake(spark, "refresh"))
+
+
+def session_metadata_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Land API session records flat, one row per version and request."""
+    return jobs.land_session_records(spark, _tables(spark, folder).session_meta, _lake(spark, "session-records"))
+
+
+def session_merge_incremental(spark, folder, cutoff=None, lookback_hours: float = 72.0) -> DataFrame:
+    """Store the session table as of a cutoff and merge later record versions into it."""
+    t = _tables(spark, folder)
+    return jobs.merge_session_records(spark, t.session_meta, _lake(spark, "session-merge"), cutoff, lookback_hours)
+
+
+def station_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the type-2 station history."""
+    t = _tables(spark, folder)
+    return jobs.store_station_history(spark, t.station_snapshots, _lake(spark, "station-scd2"))
