@@ -17,6 +17,7 @@ from chargelake.operators import (
     calendar,
     energy_cost,
     landing,
+    modeling,
     load,
     prices,
     quality,
@@ -541,3 +542,39 @@ def station_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the type-2 station history."""
     t = _tables(spark, folder)
     return jobs.store_station_history(spark, t.station_snapshots, _lake(spark, "station-scd2"))
+
+
+# --- models ------------------------------------------------------------------------------------
+
+
+def pv_expected_yield_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal daily-yield curve per solar system from its own history."""
+    t = _tables(spark, folder)
+    daily = solar.daily_production(solar.hourly_production(t.pv_readings))
+    return modeling.seasonal_yield_fit(daily, t.pv_readings, solar.system_dimension(t.pv_systems))
+
+
+def station_load_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Stations grouped by the shape of their daily charging profile."""
+    return modeling.station_load_clusters(_hourly_energy(_tables(spark, folder)), k)
+
+
+def _site_daily_price(t: Tables) -> DataFrame:
+    nodes = t.charging_sites.select("site", F.col("price_node").alias("node"))
+    return (
+        _rt_prices(t)
+        .join(nodes, "node")
+        .groupBy("site", F.to_date("hour").alias("day"))
+        .agg(F.avg("price_per_mwh").alias("price"))
+    )
+
+
+def _site_daily_solar(t: Tables) -> DataFrame:
+    site_solar = solar.site_hourly_production(solar.hourly_production(t.pv_readings), solar.system_dimension(t.pv_systems))
+    return site_solar.groupBy("site", F.to_date("hour").alias("day")).agg(F.sum("solar_kwh").alias("solar_kwh"))
+
+
+def charging_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day energy demand per site, with held-out error against a weekly naive forecast."""
+    t = _tables(spark, folder)
+    return modeling.demand_forecast(layers.daily_site_energy(t), _site_daily_price(t), _site_daily_solar(t))

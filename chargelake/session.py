@@ -73,3 +73,13 @@ def lake_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the lake root for one run of a job."""
     return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    Used before iterative algorithms so that each iteration reads the stored
+    rows instead of re-running the plan; the copy survives executor loss.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
