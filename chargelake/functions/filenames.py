@@ -43,30 +43,60 @@ def is_meter_file(path: Column | str) -> Column:
     return _col(path).endswith(METER_SUFFIX)
 
 
-def is_well_named(path: Column | str) -> Column:
-    """The file name has the station-and-start shape."""
-    return file_name(path).rlike(METER_NAME_PATTERN)
+# The start stamp yyyy-MM-ddTHH-mm-ss-<digits> has exactly six hyphen-separated
+# fields, so it is the last six fields of the name without its suffix, and the
+# station is everything before them. Splitting with string functions and
+# checking only the short stamp is equivalent to matching METER_NAME_PATTERN,
+# and much cheaper per row than a backtracking match on the whole name.
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}-\d+$"
 
 
-def name_station(path: Column | str) -> Column:
-    """Station id: the whole text before ``-<date>T`` in the file name."""
-    return F.regexp_extract(file_name(path), METER_NAME_PATTERN, 1)
+def _base(path: Column | str) -> Column:
+    name = file_name(path)
+    return F.substring(name, 1, F.length(name) - len(METER_SUFFIX))
 
 
 def _stamp(path: Column | str) -> Column:
-    return F.regexp_extract(file_name(path), METER_NAME_PATTERN, 2)
+    return F.substring_index(_base(path), "-", -6)
+
+
+def _station_raw(path: Column | str) -> Column:
+    base = _base(path)
+    return F.substring(base, 1, F.length(base) - F.length(_stamp(path)) - 1)
+
+
+def is_well_named(path: Column | str) -> Column:
+    """The file name has the station-and-start shape."""
+    return (
+        is_meter_file(path)
+        & _stamp(path).rlike(STAMP_PATTERN)
+        & (F.length(_station_raw(path)) > 0)
+    )
+
+
+def name_station(path: Column | str) -> Column:
+    """Station id: the whole text before ``-<date>T`` in the file name (empty if misnamed)."""
+    return F.when(is_well_named(path), _station_raw(path)).otherwise(F.lit(""))
 
 
 def name_start_text(path: Column | str) -> Column:
-    """Session start as ISO text ``yyyy-MM-ddTHH:mm:ss.<digits>``, digits as written."""
-    return F.regexp_replace(
-        _stamp(path), r"^(.{13})-(\d{2})-(\d{2})-(\d+)$", "$1:$2:$3.$4"
+    """Session start as ISO text ``yyyy-MM-ddTHH:mm:ss.<digits>``, digits as written (empty if misnamed)."""
+    s = _stamp(path)
+    text = F.concat(
+        F.substring(s, 1, 13),
+        F.lit(":"),
+        F.substring(s, 15, 2),
+        F.lit(":"),
+        F.substring(s, 18, 2),
+        F.lit("."),
+        F.substring(s, 21, 1 << 20),
     )
+    return F.when(is_well_named(path), text).otherwise(F.lit(""))
 
 
 def name_date_text(path: Column | str) -> Column:
     """The date part ``yyyy-MM-dd`` of the file name's start stamp."""
-    return F.substring(_stamp(path), 1, 10)
+    return F.substring(name_start_text(path), 1, 10)
 
 
 def name_date(path: Column | str) -> Column:

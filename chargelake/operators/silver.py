@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions import parse_measure, parse_reading_ts, parse_start_ts, session_uid
+from chargelake.functions import (
+    name_date,
+    name_start_text,
+    parse_measure,
+    parse_reading_ts,
+    parse_start_ts,
+    path_site,
+    session_uid,
+)
+from chargelake.operators.bronze import checked_station, meter_files
 
 READING_COLUMNS = (
     "session_uid",
@@ -91,3 +100,58 @@ def sessions(typed_readings: DataFrame) -> DataFrame:
     from the start time in the file name. Repeated readings count.
     """
     return typed_readings.groupBy(*SESSION_KEYS).agg(*session_aggregates())
+
+
+def sessions_from_meter_lines(meter_lines: DataFrame) -> DataFrame:
+    """Sessions straight from meter lines, equal to ``sessions(readings(to_bronze(lines)))``.
+
+    Every session key is a function of the file path, so lines are first
+    reduced per file (a map-side partial aggregate keyed by the path) and the
+    keys are derived once per file instead of once per line. Files of one
+    session (re-sent copies) are then combined; the mean power is carried as
+    a sum and a count so the combination is exact.
+    """
+    typed = meter_files(meter_lines).select(
+        "file_path",
+        parse_reading_ts("reading_ts_raw").alias("reading_ts"),
+        parse_measure("energy_delivered_kwh").alias("energy"),
+        parse_measure("power_kw").alias("power"),
+        parse_measure("charging_current_a").alias("current"),
+    )
+    per_file = typed.groupBy("file_path").agg(
+        F.min("reading_ts").alias("first_ts"),
+        F.max("reading_ts").alias("last_ts"),
+        F.count("*").alias("n"),
+        F.max("energy").alias("energy"),
+        F.max("power").alias("peak_power"),
+        F.sum("power").alias("power_sum"),
+        F.count("power").alias("power_n"),
+        F.max("current").alias("current"),
+    )
+    fp = F.col("file_path")
+    site, station, start = path_site(fp), checked_station(fp), name_start_text(fp)
+    keyed = per_file.select(
+        session_uid(site, station, start).alias("session_uid"),
+        site.alias("site"),
+        station.alias("station_id"),
+        parse_start_ts(start).alias("session_start_ts"),
+        name_date(fp).alias("session_dt"),
+        "first_ts",
+        "last_ts",
+        "n",
+        "energy",
+        "peak_power",
+        "power_sum",
+        "power_n",
+        "current",
+    )
+    first, last = F.min("first_ts"), F.max("last_ts")
+    return keyed.groupBy(*SESSION_KEYS).agg(
+        last.alias("session_end_ts"),
+        ((F.unix_seconds(last) - F.unix_seconds(first)) / F.lit(60.0)).alias("duration_min"),
+        F.sum("n").alias("n_readings"),
+        F.max("energy").alias("energy_delivered_kwh"),
+        F.max("peak_power").alias("peak_power_kw"),
+        F.try_divide(F.sum("power_sum"), F.sum("power_n")).alias("avg_power_kw"),
+        F.max("current").alias("peak_current_a"),
+    )

@@ -23,7 +23,9 @@ def silver_readings(t: Tables) -> DataFrame:
 
 
 def silver_sessions(t: Tables) -> DataFrame:
-    return silver.sessions(silver_readings(t))
+    # Reduced per file before the session keys are derived; same rows as
+    # silver.sessions(silver_readings(t)).
+    return silver.sessions_from_meter_lines(t.meter_log)
 
 
 def session_summary(t: Tables) -> DataFrame:
