@@ -232,9 +232,11 @@ def ingest_increment(
         unfinished.withColumn("status", F.lit("abandoned"))
     )
     closing.write.mode("append").parquet(ledger_path)
+    # The run's own staged copy never changes, unlike the target's partitions,
+    # which later runs may rewrite.
     rows = (
         spark.read.schema(INCREMENTAL_SCHEMA)
-        .parquet(target)
+        .parquet(staging)
         .where(F.col("ingest_run") == run_id)
         .select(*bronze_ops.BRONZE_COLUMNS)
     )
