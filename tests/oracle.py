@@ -53,7 +53,7 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
-def _key(row):
+def sort_key(row):
     return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
@@ -70,8 +70,8 @@ def assert_same_rows(spark_df, con, sql: str, ordered: bool = False):
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     actual = rows_of_spark(spark_df)
     if not ordered:
-        actual = sorted(actual, key=_key)
-        expected = sorted(expected, key=_key)
+        actual = sorted(actual, key=sort_key)
+        expected = sorted(expected, key=sort_key)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
         assert _close(a, e), (a, e)
