@@ -71,38 +71,52 @@ def as_of(sessions: DataFrame, scd2: DataFrame) -> DataFrame:
     * the open version (at most one per station) meets sessions on the
       station key alone.
 
-    Validity intervals of a station do not overlap, so at most one version
-    matches; sessions without one keep NULLs.
+    Both are left joins with the validity test in the join condition, so each
+    session keeps exactly one row: validity intervals of a station do not
+    overlap, and sessions without a valid version keep NULLs.
     """
     # The session date is the start's UTC date, so its month buckets the start.
     s = sessions.select(
         "session_uid",
         *STATION_KEY,
         "session_start_ts",
-        ntz_as_utc("session_start_ts").alias("__start"),
-        F.trunc("session_dt", "month").alias("__month"),
+        ntz_as_utc("session_start_ts").alias("start"),
+        F.trunc("session_dt", "month").alias("month"),
     )
-    version_cols = [*ATTRIBUTES, "valid_from", "valid_to"]
     closed = scd2.where(F.col("valid_to").isNotNull()).select(
-        *STATION_KEY,
-        *version_cols,
+        *[F.col(c).alias(f"c_{c}") for c in (*STATION_KEY, *ATTRIBUTES, "valid_from", "valid_to")],
         F.explode(
             F.sequence(
                 F.trunc(F.to_date("valid_from"), "month"),
                 F.trunc(F.to_date("valid_to"), "month"),
                 F.expr("interval 1 month"),
             )
-        ).alias("__month"),
+        ).alias("c_month"),
+    )
+    open_rows = scd2.where(F.col("valid_to").isNull()).select(
+        *[F.col(c).alias(f"o_{c}") for c in (*STATION_KEY, *ATTRIBUTES, "valid_from")]
+    )
+    with_closed = s.join(
+        closed,
+        (s["site"] == closed["c_site"])
+        & (s["station_id"] == closed["c_station_id"])
+        & (s["month"] == closed["c_month"])
+        & (closed["c_valid_from"] <= s["start"])
+        & (s["start"] < closed["c_valid_to"]),
+        "left",
     )
-    open_rows = scd2.where(F.col("valid_to").isNull()).select(*STATION_KEY, *version_cols)
-    starts = F.col("valid_from") <= F.col("__start")
-    in_closed = (
-        s.join(closed, [*STATION_KEY, "__month"])
-        .where(starts & (F.col("__start") < F.col("valid_to")))
-        .select("session_uid", *ATTRIBUTES, "valid_from")
+    both = with_closed.join(
+        open_rows,
+        (with_closed["site"] == open_rows["o_site"])
+        & (with_closed["station_id"] == open_rows["o_station_id"])
+        & (open_rows["o_valid_from"] <= with_closed["start"]),
+        "left",
     )
-    in_open = s.join(open_rows, list(STATION_KEY)).where(starts).select("session_uid", *ATTRIBUTES, "valid_from")
-    matches = in_closed.unionByName(in_open)
-    return s.drop("__start", "__month").join(matches, "session_uid", "left").select(
-        "session_uid", *STATION_KEY, "session_start_ts", *ATTRIBUTES, "valid_from"
+    in_closed = F.col("c_valid_from").isNotNull()
+
+    def pick(c: str):
+        return F.when(in_closed, F.col(f"c_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
+
+    return both.select(
+        "session_uid", *STATION_KEY, "session_start_ts", *[pick(c) for c in ATTRIBUTES], pick("valid_from")
     )
