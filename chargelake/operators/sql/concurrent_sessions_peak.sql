@@ -22,5 +22,5 @@ counts AS (
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY site, d ORDER BY n DESC, t) AS rn FROM counts
 )
-SELECT site, CAST(to_timestamp(d * 86400) AS DATE) AS day, n AS peak_sessions, make_timestamptz(t) AS peak_at
+SELECT site, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, n AS peak_sessions, make_timestamptz(t) AS peak_at
 FROM ranked WHERE rn = 1

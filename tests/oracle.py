@@ -13,7 +13,8 @@ from chargelake.sources.tables import INPUT_TABLES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The reference SQL must not depend on the session zone; a different zone can be set to check.
+    con.execute(f"SET TimeZone = '{os.environ.get('ORACLE_TIME_ZONE', 'UTC')}'")
     for name in INPUT_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
