@@ -169,3 +169,34 @@ def state_durations(typed_readings: DataFrame) -> DataFrame:
         F.sum(held).cast("bigint").alias("seconds"),
         F.count("*").alias("readings"),
     )
+
+
+def idle_time(typed_readings: DataFrame) -> DataFrame:
+    """Per session: seconds plugged in, seconds charging, and the idle rest.
+
+    Plugged time is the span from the first to the last reading. Each distinct
+    reading time holds until the next one and counts as charging when the
+    current at that time (the largest if repeated) is above zero.
+    """
+    per_time = (
+        typed_readings.where(F.col("reading_ts").isNotNull())
+        .groupBy("session_uid", "site", "station_id", "reading_ts")
+        .agg(F.max("charging_current_a").alias("current"))
+    )
+    scanned = with_neighbour_times(per_time, "session_uid", "reading_ts")
+    held = F.coalesce(F.unix_seconds("next_ts") - F.unix_seconds("reading_ts"), F.lit(0))
+    per_session = scanned.groupBy("session_uid", "site", "station_id").agg(
+        (F.unix_seconds(F.max("reading_ts")) - F.unix_seconds(F.min("reading_ts"))).alias("plugged_s"),
+        F.sum(F.when(F.col("current") > 0, held).otherwise(F.lit(0))).cast("bigint").alias("charging_s"),
+    )
+    return per_session.select(
+        "session_uid",
+        "site",
+        "station_id",
+        "plugged_s",
+        "charging_s",
+        (F.col("plugged_s") - F.col("charging_s")).alias("idle_s"),
+        F.when(F.col("plugged_s") > 0, (F.col("plugged_s") - F.col("charging_s")) / F.col("plugged_s")).alias(
+            "idle_share"
+        ),
+    )

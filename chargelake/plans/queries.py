@@ -578,3 +578,8 @@ def charging_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day energy demand per site, with held-out error against a weekly naive forecast."""
     t = _tables(spark, folder)
     return modeling.demand_forecast(layers.daily_site_energy(t), _site_daily_price(t), _site_daily_solar(t))
+
+
+def session_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each session was plugged in, charging, and idle (plugged in without current)."""
+    return sequences.idle_time(layers.silver_readings(_tables(spark, folder)))
