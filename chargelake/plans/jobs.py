@@ -30,6 +30,7 @@ from chargelake.operators.quality import QualityError
 from chargelake.plans.storage import (
     BRONZE_SCHEMA,
     Lake,
+    balanced_by,
     dynamic_overwrite,
     read_bronze,
     read_if_present,
@@ -224,9 +225,9 @@ def ingest_increment(
     combined = kept.select(*INCREMENTAL_SCHEMA.fieldNames()).unionByName(
         new_rows.select(*INCREMENTAL_SCHEMA.fieldNames())
     )
-    spread_by_partition(combined, ["site", "session_dt"], ["session_id", "session_start_ts"], 8).write.mode(
-        "overwrite"
-    ).partitionBy("site", "session_dt").parquet(staging)
+    balanced_by(combined, "site", "session_dt").write.mode("overwrite").partitionBy("site", "session_dt").parquet(
+        staging
+    )
     dynamic_overwrite(spark.read.schema(INCREMENTAL_SCHEMA).parquet(staging), target, ["site", "session_dt"])
     closing = pending.withColumn("status", F.lit("committed")).unionByName(
         unfinished.withColumn("status", F.lit("abandoned"))
@@ -408,7 +409,7 @@ def refresh_all(spark: SparkSession, meter_log: DataFrame, lake: Lake, target: s
 def land_session_records(spark: SparkSession, session_meta: DataFrame, lake: Lake) -> DataFrame:
     """Flatten API records to one row per version and request; store partitioned by site."""
     flat = session_meta_ops.flatten_requests(session_meta)
-    dynamic_overwrite(spread_by_partition(flat, ["site"], ["session_uid"], 8), lake.session_records, ["site"])
+    dynamic_overwrite(balanced_by(flat, "site"), lake.session_records, ["site"])
     stored = spark.read.parquet(lake.session_records)
     return stored.select(*flat.columns)
 

@@ -24,11 +24,6 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField("session_dt", T.DateType())]
 )
 
-# Files each bronze partition is written as, at most; a busy site-day is
-# spread over this many writers instead of one.
-FILES_PER_PARTITION = 8
-
-
 @dataclass(frozen=True)
 class Lake:
     """Folders of one lake root."""
@@ -83,12 +78,19 @@ def spread_by_partition(df: DataFrame, partitions, spread_over, files_per_partit
     return df.repartition(*partitions, bucket)
 
 
-def write_bronze(bronze: DataFrame, path: str, files_per_partition: int = FILES_PER_PARTITION) -> None:
+def balanced_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Cluster rows by ``columns`` for a partitioned write, letting adaptive execution size the tasks.
+
+    The rebalance hint merges small shuffle partitions and splits skewed
+    ones, so a busy partition is written by several tasks and quiet ones do
+    not each cost a task.
+    """
+    return df.hint("rebalance", *columns)
+
+
+def write_bronze(bronze: DataFrame, path: str) -> None:
     """Write bronze rows partitioned by site and session date, replacing only those partitions."""
-    clustered = spread_by_partition(
-        bronze.select(*BRONZE_COLUMNS), BRONZE_PARTITIONS, ["session_id", "session_start_ts"], files_per_partition
-    )
-    dynamic_overwrite(clustered, path, BRONZE_PARTITIONS)
+    dynamic_overwrite(balanced_by(bronze.select(*BRONZE_COLUMNS), *BRONZE_PARTITIONS), path, BRONZE_PARTITIONS)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
