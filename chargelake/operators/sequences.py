@@ -25,17 +25,36 @@ from pyspark.sql import functions as F
 BUCKET_UNIT = "hour"
 
 
+BUCKET = "bucket"
+
+
 def _bucket(ts: str) -> Column:
     return F.date_trunc(BUCKET_UNIT, F.col(ts))
 
 
+def clustered_by_bucket(rows: DataFrame, key: str, ts: str) -> DataFrame:
+    """Add the time bucket and cluster rows by (key, bucket) with one shuffle.
+
+    Every later step of a two-level scan groups or windows by keys that
+    include (key, bucket), so they reuse this partitioning instead of
+    shuffling the reading-grain rows again. A key with very many rows is
+    spread over its buckets.
+    """
+    return rows.withColumn(BUCKET, _bucket(ts)).repartition(key, BUCKET)
+
+
+def _with_bucket(df: DataFrame, ts: str) -> DataFrame:
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, _bucket(ts))
+
+
 def with_neighbour_times(times: DataFrame, key: str, ts: str) -> DataFrame:
     """Add ``prev_ts`` and ``next_ts``: the key's previous and next time.
 
     ``times`` should hold each (key, time) once; other columns are kept.
     """
-    b = "__bucket"
-    t = times.withColumn(b, _bucket(ts))
+    b = BUCKET
+    keep_bucket = BUCKET in times.columns
+    t = _with_bucket(times, ts)
     local = Window.partitionBy(key, b).orderBy(ts)
     t = t.withColumn("__prev_local", F.lag(ts).over(local)).withColumn(
         "__next_local", F.lead(ts).over(local)
@@ -55,7 +74,7 @@ def with_neighbour_times(times: DataFrame, key: str, ts: str) -> DataFrame:
         t.join(buckets, [key, b])
         .withColumn("prev_ts", F.coalesce("__prev_local", "__prev_bucket_last"))
         .withColumn("next_ts", F.coalesce("__next_local", "__next_bucket_first"))
-        .drop(b, "__prev_local", "__next_local", "__prev_bucket_last", "__next_bucket_first")
+        .drop(*([] if keep_bucket else [b]), "__prev_local", "__next_local", "__prev_bucket_last", "__next_bucket_first")
     )
 
 
@@ -64,8 +83,9 @@ def with_prior_max(rows: DataFrame, key: str, ts: str, value: str, out: str = "p
 
     NULL when no earlier row exists. Rows at the same time do not see each other.
     """
-    b = "__bucket"
-    r = rows.withColumn(b, _bucket(ts)).withColumn("__t", F.unix_micros(F.col(ts)))
+    b = BUCKET
+    keep_bucket = BUCKET in rows.columns
+    r = _with_bucket(rows, ts).withColumn("__t", F.unix_micros(F.col(ts)))
     earlier_in_bucket = (
         Window.partitionBy(key, b).orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -79,7 +99,7 @@ def with_prior_max(rows: DataFrame, key: str, ts: str, value: str, out: str = "p
     return (
         r.join(buckets, [key, b])
         .withColumn(out, F.greatest("__local_max", "__before_bucket"))
-        .drop(b, "__t", "__local_max", "__before_bucket")
+        .drop(*([] if keep_bucket else [b]), "__t", "__local_max", "__before_bucket")
     )
 
 
@@ -93,8 +113,12 @@ def counter_decreases(typed_readings: DataFrame) -> DataFrame:
     A reading is low when an earlier reading of the session (strictly earlier
     time) had more energy. Repeats count each time.
     """
-    rows = typed_readings.where(_finite("energy_delivered_kwh") & F.col("reading_ts").isNotNull()).select(
-        "session_uid", "reading_ts", "energy_delivered_kwh"
+    rows = clustered_by_bucket(
+        typed_readings.where(_finite("energy_delivered_kwh") & F.col("reading_ts").isNotNull()).select(
+            "session_uid", "reading_ts", "energy_delivered_kwh"
+        ),
+        "session_uid",
+        "reading_ts",
     )
     scanned = with_prior_max(rows, "session_uid", "reading_ts", "energy_delivered_kwh")
     low = F.col("prior_max") > F.col("energy_delivered_kwh")
@@ -116,25 +140,28 @@ def session_hourly_energy(typed_readings: DataFrame) -> DataFrame:
     first reading rises from 0); falls and resets add nothing. The rises of a
     session add up to its largest energy when that is positive.
     """
+    kept = typed_readings.where(_finite("energy_delivered_kwh") & F.col("reading_ts").isNotNull())
     per_time = (
-        typed_readings.where(_finite("energy_delivered_kwh") & F.col("reading_ts").isNotNull())
-        .groupBy("session_uid", "site", "reading_ts")
+        clustered_by_bucket(kept, "session_uid", "reading_ts")
+        .groupBy("session_uid", BUCKET, "site", "reading_ts")
         .agg(F.max("energy_delivered_kwh").alias("energy"))
     )
     scanned = with_prior_max(per_time, "session_uid", "reading_ts", "energy")
     rise = F.col("energy") - F.coalesce(F.col("prior_max"), F.lit(0.0))
+    # The scan's bucket is the clock hour, so the result keeps its partitioning.
     return (
         scanned.where(rise > 0)
-        .groupBy("session_uid", "site", F.date_trunc("hour", "reading_ts").alias("hour"))
+        .groupBy("session_uid", BUCKET, "site")
         .agg(F.sum(rise).alias("kwh"))
+        .select("session_uid", "site", F.col(BUCKET).alias("hour"), "kwh")
     )
 
 
 def reading_gaps(typed_readings: DataFrame, min_gap_s: int = 300) -> DataFrame:
     """Sessions whose largest silence between distinct reading times exceeds ``min_gap_s``."""
     times = (
-        typed_readings.where(F.col("reading_ts").isNotNull())
-        .select("session_uid", "reading_ts")
+        clustered_by_bucket(typed_readings.where(F.col("reading_ts").isNotNull()), "session_uid", "reading_ts")
+        .select("session_uid", BUCKET, "reading_ts")
         .distinct()
     )
     scanned = with_neighbour_times(times, "session_uid", "reading_ts")
@@ -159,8 +186,8 @@ def state_durations(typed_readings: DataFrame) -> DataFrame:
     """
     state = F.coalesce(F.upper(F.trim("charging_state")), F.lit("UNKNOWN"))
     per_time = (
-        typed_readings.where(F.col("reading_ts").isNotNull())
-        .groupBy("session_uid", "reading_ts")
+        clustered_by_bucket(typed_readings.where(F.col("reading_ts").isNotNull()), "session_uid", "reading_ts")
+        .groupBy("session_uid", BUCKET, "reading_ts")
         .agg(F.max(state).alias("state"))
     )
     scanned = with_neighbour_times(per_time, "session_uid", "reading_ts")
@@ -179,8 +206,8 @@ def idle_time(typed_readings: DataFrame) -> DataFrame:
     current at that time (the largest if repeated) is above zero.
     """
     per_time = (
-        typed_readings.where(F.col("reading_ts").isNotNull())
-        .groupBy("session_uid", "site", "station_id", "reading_ts")
+        clustered_by_bucket(typed_readings.where(F.col("reading_ts").isNotNull()), "session_uid", "reading_ts")
+        .groupBy("session_uid", BUCKET, "site", "station_id", "reading_ts")
         .agg(F.max("charging_current_a").alias("current"))
     )
     scanned = with_neighbour_times(per_time, "session_uid", "reading_ts")
