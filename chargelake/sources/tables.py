@@ -22,6 +22,29 @@ INPUT_TABLES = (
 )
 
 
+# Tables with one row per reading or interval: large, and read by per-row parsing.
+LINE_TABLES = {
+    "meter_log": ("file_path", "reading_ts_raw"),
+    "pv_readings": ("system_id", "ts"),
+    "grid_prices": ("node", "interval_start"),
+}
+
+
+def spread_if_narrow(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks than cores.
+
+    A large table stored as few files with few row groups is read by few
+    tasks, and all per-row work before the first shuffle would run in them.
+    On a cluster reading many files the scan already has enough tasks and
+    nothing changes. Hash partitioning keeps the spread deterministic when a
+    task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -40,5 +63,8 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            if name in LINE_TABLES:
+                df = spread_if_narrow(df, LINE_TABLES[name])
+            return df
         raise AttributeError(name)
