@@ -152,6 +152,7 @@ def test_publish_fails_naming_a_missing_input(spark, lake):
 
 
 def test_station_history_extends_without_rewriting(spark, lake):
+    # Station exports made up for the test: a repeated state, a repeated row, a change.
     rows = [
         ("s", "a", 32.0, "M1", None, True, dt.datetime(2021, 1, 1)),
         ("s", "a", 32.0, "M1", None, True, dt.datetime(2021, 2, 1)),

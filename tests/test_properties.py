@@ -22,6 +22,7 @@ def ts(h, m=0, s=0, day=1):
 
 
 def test_two_level_neighbours_match_a_plain_window(spark):
+    # Times made up for the test, around hour boundaries.
     times = [("a", ts(9, 59, 59)), ("a", ts(10, 0, 0)), ("a", ts(10, 30)), ("a", ts(13, 5)), ("b", ts(0, 0, 1, day=2)), ("c", ts(23, 59, 59))]
     df = spark.createDataFrame(times, "k string, t timestamp")
     got = sorted(tuple(r) for r in sequences.with_neighbour_times(df, "k", "t").select("k", "t", "prev_ts", "next_ts").collect())
@@ -31,6 +32,7 @@ def test_two_level_neighbours_match_a_plain_window(spark):
 
 
 def test_two_level_prior_max_matches_brute_force(spark):
+    # Values made up for the test: ties at one time, falls, several hours.
     rows = [("a", ts(9, 10), 5.0), ("a", ts(9, 50), 3.0), ("a", ts(10, 0), 4.0), ("a", ts(10, 0), 7.0), ("a", ts(12, 0), 6.0), ("b", ts(1), 1.0)]
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
     got = sorted((r.k, r.t, r.v, r.prior_max) for r in sequences.with_prior_max(df, "k", "t", "v").collect())
@@ -52,6 +54,7 @@ def _readings(spark, spans):
     )
 
 
+# Session spans made up for the test: across midnight, nested, zero-length, multi-day.
 SPANS = [
     ("u1", "s", "x", ts(22), ts(2, day=2)),
     ("u2", "s", "x", ts(23), ts(23, 30)),
