@@ -34,3 +34,23 @@ def session_summary(t: Tables) -> DataFrame:
 
 def daily_site_energy(t: Tables) -> DataFrame:
     return gold.daily_site_energy(session_summary(t))
+
+
+def register_views(spark, folder: str) -> list[str]:
+    """Register the input tables and every layer as temporary views for SQL users.
+
+    The views are lazy plans: ``spark.sql("select * from daily_site_energy")``
+    runs the same chain as the DataFrame functions above.
+    """
+    t = Tables(spark, folder)
+    views = {
+        "meter_log": t.meter_log,
+        "bronze_meter_readings": bronze_rows(t),
+        "charging_meter_readings": silver_readings(t),
+        "charging_sessions": silver_sessions(t),
+        "mart_session_summary": session_summary(t),
+        "mart_daily_site_energy": daily_site_energy(t),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -184,3 +184,11 @@ def test_no_python_evaluation_in_plans(spark, sf_tiny, name):
 def test_reports_run_on_odd_rows(spark, name):
     odd = os.path.join(data_root(), "odd")
     getattr(queries, name)(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def test_layers_as_sql_views(spark, sf_tiny):
+    names = layers.register_views(spark, sf_tiny)
+    assert "mart_daily_site_energy" in names
+    by_sql = spark.sql("select site, session_dt, sessions from mart_daily_site_energy")
+    by_df = queries.daily_site_energy(spark, sf_tiny).select("site", "session_dt", "sessions")
+    assert sorted(by_sql.collect()) == sorted(by_df.collect())
