@@ -39,8 +39,13 @@ def spread_if_narrow(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     nothing changes. Hash partitioning keeps the spread deterministic when a
     task is retried.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the scan as planned.
+        return df
+    if tasks >= cores:
         return df
     return df.repartition(cores, *keys)
 
