@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from chargelake.functions import (
     fail_on_bad_name,
-    file_name,
     is_meter_file,
     name_date,
     name_start_text,
@@ -83,25 +82,6 @@ def to_bronze(meter_log: DataFrame, site: str | None = None) -> DataFrame:
     )
 
 
-def with_provenance(meter_log: DataFrame) -> DataFrame:
-    """Meter lines plus bronze keys and ``session_uid``, keeping ``file_path``.
-
-    Used by the reports that need both the file and the session it feeds.
-    """
-    fp = F.col("file_path")
-    station = checked_station(fp)
-    start = name_start_text(fp)
-    site = path_site(fp)
-    return meter_files(meter_log).select(
-        "*",
-        site.alias("site"),
-        station.alias("station_id"),
-        start.alias("session_start_text"),
-        name_date(fp).alias("session_dt"),
-        session_uid(site, station, start).alias("session_uid"),
-    )
-
-
 def filename_provenance(meter_log: DataFrame) -> DataFrame:
     """One row per meter file: the keys its path yields and its line count.
 
@@ -122,10 +102,3 @@ def filename_provenance(meter_log: DataFrame) -> DataFrame:
         session_uid(site, station, start).alias("session_uid"),
         "rows",
     )
-
-
-def file_names(meter_log: DataFrame) -> DataFrame:
-    """Distinct meter file paths with their bare names."""
-    return meter_files(meter_log).select("file_path").distinct().select(
-        "file_path", file_name("file_path").alias("name")
-    )
