@@ -447,29 +447,42 @@ def merge_session_records(
 
 
 def store_station_history(spark: SparkSession, snapshots: DataFrame, lake: Lake) -> DataFrame:
-    """Build or extend the type-2 station table.
+    """Build or extend the type-2 station table without rewriting closed history.
 
-    Closed rows already stored are kept as they are; each station's open row
-    is rebuilt together with newer exports, so a re-run with new exports only
-    appends history.
+    The stored table is partitioned by ``state`` and ``run``: each run adds its
+    newly closed rows under a run named by the high mark of the exports it
+    took in, and replaces only the partition of open rows. Each station's
+    open row is rebuilt together with newer exports. A run repeated after a
+    stop writes the same run partition again, so no row is duplicated.
     """
     path = lake.table("station_scd2")
-    stored = read_if_present(spark, f"{path}/current", station_history_schema())
-    closed = stored.where(F.col("valid_to").isNotNull())
-    open_rows = stored.where(F.col("valid_to").isNull()).select(
+    schema = T.StructType(
+        list(station_history_schema().fields)
+        + [T.StructField("state", T.StringType()), T.StructField("run", T.StringType())]
+    )
+    stored = read_if_present(spark, path, schema)
+    open_rows = stored.where(F.col("state") == "open").select(
         *stations_ops.STATION_KEY, *stations_ops.ATTRIBUTES, F.col("valid_from").alias("updated_at")
     )
-    last_closed = stored.groupBy(*stations_ops.STATION_KEY).agg(F.max("valid_from").alias("__known"))
+    known = stored.groupBy(*stations_ops.STATION_KEY).agg(F.max("valid_from").alias("__known"))
     fresh = (
-        snapshots.join(last_closed, list(stations_ops.STATION_KEY), "left")
+        snapshots.join(known, list(stations_ops.STATION_KEY), "left")
         .where(F.col("__known").isNull() | (F.col("updated_at") > F.col("__known")))
         .select(*stations_ops.STATION_KEY, *stations_ops.ATTRIBUTES, "updated_at")
     )
-    rebuilt = stations_ops.extend_history(closed, open_rows.unionByName(fresh))
-    staging = lake.staging("station_scd2")
-    rebuilt.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(f"{path}/current")
-    return spark.read.parquet(f"{path}/current").select(*stations_ops.SCD2_COLUMNS)
+    mark = fresh.agg(F.max("updated_at").alias("hi")).first()["hi"]
+    if mark is not None:
+        run = mark.strftime("%Y%m%dT%H%M%S%f")
+        rebuilt = stations_ops.history(open_rows.unionByName(fresh))
+        tagged = rebuilt.withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed")).withColumn(
+            "run", F.when(F.col("valid_to").isNull(), F.lit("current")).otherwise(F.lit(run))
+        )
+        # Staged first: the open rows are read from the partition being replaced.
+        staging = lake.staging("station_scd2")
+        tagged.write.mode("overwrite").partitionBy("state", "run").parquet(staging)
+        # Every station ends with one open row, so the open partition is always replaced.
+        dynamic_overwrite(spark.read.schema(schema).parquet(staging), path, ["state", "run"])
+    return spark.read.schema(schema).parquet(path).select(*stations_ops.SCD2_COLUMNS)
 
 
 def station_history_schema() -> T.StructType:
