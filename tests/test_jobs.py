@@ -169,3 +169,26 @@ def test_station_history_extends_without_rewriting(spark, lake):
     assert sorted(tuple(r) for r in grown.collect()) == sorted(tuple(r) for r in full.collect())
     closed = {tuple(r) for r in first if r.valid_to is not None}
     assert closed <= {tuple(r) for r in grown.collect()}
+
+
+def test_station_history_keeps_closed_files(spark, lake):
+    # Station exports made up for the test.
+    schema = "site string, station_id string, max_pilot_a double, evse_model string, firmware string, is_active boolean, updated_at timestamp"
+    first = [
+        ("s", "a", 32.0, "M1", None, True, dt.datetime(2021, 1, 1)),
+        ("s", "a", 40.0, "M1", None, True, dt.datetime(2021, 2, 1)),
+    ]
+    jobs.store_station_history(spark, spark.createDataFrame(first, schema), lake)
+    path = lake.table("station_scd2")
+
+    def closed_files():
+        stored = spark.read.parquet(path).where("state = 'closed'")
+        return {r.f for r in stored.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
+
+    before = closed_files()
+    later = first + [("s", "a", 48.0, "M1", None, True, dt.datetime(2021, 3, 1))]
+    jobs.store_station_history(spark, spark.createDataFrame(later, schema), lake)
+    jobs.store_station_history(spark, spark.createDataFrame(later, schema), lake)
+    assert before and before <= closed_files()
+    rows = jobs.store_station_history(spark, spark.createDataFrame(later, schema), lake).collect()
+    assert sorted((r.max_pilot_a, r.is_current) for r in rows) == [(32.0, False), (40.0, False), (48.0, True)]
