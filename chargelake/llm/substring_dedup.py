@@ -180,6 +180,7 @@ def unique_passages(
                 yield pd.DataFrame(out, columns=["id", "first", "minimiser", "large", "string"])
 
     strings = rows.join(lists, "id").mapInPandas(send, "id long, first int, minimiser long, large boolean, string string")
+    strings = stored(strings, "super-k-mer-words")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in whole_buckets(frames):
