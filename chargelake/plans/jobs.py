@@ -14,7 +14,6 @@ the plans that produced it.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from chargelake.operators import gold, quality, silver
 from chargelake.operators import session_meta as session_meta_ops
 from chargelake.operators import stations as stations_ops
 from chargelake.operators.quality import QualityError
+from chargelake.plans.snapshots import SnapshotTable
 from chargelake.plans.storage import (
     BRONZE_SCHEMA,
     Lake,
@@ -108,18 +108,20 @@ def compact_bronze(spark: SparkSession, lake: Lake, max_files_per_partition: int
     keys = ["site", "session_dt"]
     before = read_bronze(spark, lake.bronze).groupBy(*keys).agg(F.count("*").alias("rows_before"))
     staging = lake.staging("compaction")
-    rows = read_bronze(spark, lake.bronze)
-    if max_files_per_partition == 1:
-        clustered = rows.repartition(*keys)
-    else:
-        clustered = spread_by_partition(rows, keys, ["session_id", "session_start_ts"], max_files_per_partition)
-    clustered.write.mode("overwrite").partitionBy(*keys).parquet(staging)
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        if max_files_per_partition == 1:
+            return rows.repartition(*keys)
+        return spread_by_partition(rows, keys, ["session_id", "session_start_ts"], max_files_per_partition)
+
+    clustered(read_bronze(spark, lake.bronze)).write.mode("overwrite").partitionBy(*keys).parquet(staging)
     staged = read_bronze(spark, staging).groupBy(*keys).agg(F.count("*").alias("rows_after"))
     mismatched = before.join(staged, keys, "full_outer").where(
         ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
     )
     quality.assert_no_rows(mismatched, "compaction row-count check")
-    dynamic_overwrite(read_bronze(spark, staging), lake.bronze, keys)
+    # Clustered again, as a large staged file is read by several tasks.
+    dynamic_overwrite(clustered(read_bronze(spark, staging)), lake.bronze, keys)
     return partition_files(spark, lake.bronze)
 
 
@@ -133,20 +135,14 @@ def partition_files(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 # --- incremental bronze ---------------------------------------------------------------
 
-# One row per landed file a run took in, first as 'pending', then as 'committed'.
-LEDGER_SCHEMA = T.StructType(
+# One row per landed file that a committed run took in.
+FILE_SCHEMA = T.StructType(
     [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("status", T.StringType()),
         T.StructField("file_path", T.StringType()),
         T.StructField("file_modified_at", T.TimestampType()),
-        T.StructField("site", T.StringType()),
-        T.StructField("session_dt", T.DateType()),
     ]
 )
 
-INCREMENTAL_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField("ingest_run", T.StringType())])
-
 
 @dataclass
 class IncrementalResult:
@@ -161,87 +157,42 @@ def ingest_increment(
 ) -> IncrementalResult:
     """Append bronze rows of files landed after ``since`` that no earlier run committed.
 
-    A ledger records each run's files, first as pending, then as committed
-    once its rows are in bronze. Each run rewrites the partitions it touches
-    from the committed rows plus its own, and also the partitions of any
-    run left pending by a stop, so rows of an unfinished run never survive
-    next to their re-ingested copy. Running again after a stop therefore
-    neither loses nor duplicates a file.
+    Each run adds one folder with its files and one with their rows, and
+    commits both at once. A run that stops before its commit leaves the table
+    as it was, so running again neither loses nor repeats a file. Stored rows
+    are never rewritten, however late a file lands.
     """
-    ledger_path = f"{lake.state}/ingest_ledger"
-    target = f"{lake.root}/bronze/incremental_meter_readings"
-    ledger = read_if_present(spark, ledger_path, LEDGER_SCHEMA)
-    committed = ledger.where(F.col("status") == "committed")
-    committed_runs = committed.select("run_id").distinct()
-    closed_runs = ledger.where(F.col("status").isin("committed", "abandoned")).select("run_id").distinct()
-    unfinished = ledger.where(F.col("status") == "pending").join(closed_runs, "run_id", "left_anti")
-
+    table = incremental_bronze(spark, lake)
+    done = table.folders()
+    taken = table.read(FILE_SCHEMA, [f for f in done if f.startswith("files")])
     files = bronze_ops.meter_files(meter_log)
     if since is not None:
-        # Files of a run stopped midway are taken again whatever their landing time.
-        retry = unfinished.select("file_path").distinct().withColumn("__retry", F.lit(True))
-        files = (
-            files.join(retry, "file_path", "left")
-            .where((F.col("file_modified_at") > F.lit(since).cast("timestamp")) | F.col("__retry").isNotNull())
-            .drop("__retry")
-        )
-    files = files.join(committed.select("file_path"), "file_path", "left_anti")
-    fp = F.col("file_path")
-    new_files = files.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at")).select(
-        "file_path",
-        "file_modified_at",
-        path_site(fp).alias("site"),
-        name_date(fp).alias("session_dt"),
-    )
-    summary = new_files.agg(F.count("*").alias("n"), F.max("file_modified_at").alias("hi")).first()
+        files = files.where(F.col("file_modified_at") > F.lit(since).cast("timestamp"))
+    files = files.join(taken.select("file_path"), "file_path", "left_anti")
+    new_files = files.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at"))
+    # Written first: files that land meanwhile wait for the next run.
+    listed = table.write(new_files, "files")
+    run_files = table.read(FILE_SCHEMA, [listed])
+    summary = run_files.agg(F.count("*").alias("n"), F.max("file_modified_at").alias("hi")).first()
     if summary["n"] == 0:
         return IncrementalResult(None, None, 0, spark.createDataFrame([], BRONZE_SCHEMA))
-
-    run_id = uuid.uuid4().hex
-    (
-        new_files.select(F.lit(run_id).alias("run_id"), F.lit("pending").alias("status"), "*")
-        .write.mode("append")
-        .parquet(ledger_path)
-    )
-    # From here on the run's files are the ones its pending entries name, so
-    # files landing meanwhile wait for the next run.
-    pending = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(
-        (F.col("run_id") == run_id) & (F.col("status") == "pending")
-    )
-    touched = (
-        pending.select("site", "session_dt")
-        .unionByName(unfinished.select("site", "session_dt"))
-        .distinct()
-    )
-    new_rows = bronze_ops.to_bronze(
-        bronze_ops.meter_files(meter_log).join(pending.select("file_path"), "file_path", "left_semi")
-    ).withColumn("ingest_run", F.lit(run_id))
-    kept = (
-        read_if_present(spark, target, INCREMENTAL_SCHEMA)
-        .join(touched, ["site", "session_dt"], "left_semi")
-        .join(committed_runs.withColumnRenamed("run_id", "ingest_run"), "ingest_run", "left_semi")
+    rows = bronze_ops.to_bronze(
+        bronze_ops.meter_files(meter_log).join(run_files.select("file_path"), "file_path", "left_semi")
     )
-    staging = lake.staging("increment")
-    combined = kept.select(*INCREMENTAL_SCHEMA.fieldNames()).unionByName(
-        new_rows.select(*INCREMENTAL_SCHEMA.fieldNames())
-    )
-    balanced_by(combined, "site", "session_dt").write.mode("overwrite").partitionBy("site", "session_dt").parquet(
-        staging
-    )
-    dynamic_overwrite(spark.read.schema(INCREMENTAL_SCHEMA).parquet(staging), target, ["site", "session_dt"])
-    closing = pending.withColumn("status", F.lit("committed")).unionByName(
-        unfinished.withColumn("status", F.lit("abandoned"))
-    )
-    closing.write.mode("append").parquet(ledger_path)
-    # The run's own staged copy never changes, unlike the target's partitions,
-    # which later runs may rewrite.
-    rows = (
-        spark.read.schema(INCREMENTAL_SCHEMA)
-        .parquet(staging)
-        .where(F.col("ingest_run") == run_id)
-        .select(*bronze_ops.BRONZE_COLUMNS)
-    )
-    return IncrementalResult(run_id, summary["hi"], summary["n"], rows)
+    stored = table.write(balanced_by(rows.select(*bronze_ops.BRONZE_COLUMNS), *bronze_ops.BRONZE_PARTITIONS), "rows")
+    table.commit([*done, listed, stored])
+    return IncrementalResult(stored, summary["hi"], summary["n"], table.read(BRONZE_SCHEMA, [stored]).select(*bronze_ops.BRONZE_COLUMNS))
+
+
+def incremental_bronze(spark: SparkSession, lake: Lake) -> SnapshotTable:
+    return SnapshotTable(spark, f"{lake.root}/bronze/incremental_meter_readings")
+
+
+def read_incremental_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Bronze rows of all committed increments."""
+    table = incremental_bronze(spark, lake)
+    rows = [f for f in table.folders() if f.startswith("rows")]
+    return table.read(BRONZE_SCHEMA, rows).select(*bronze_ops.BRONZE_COLUMNS)
 
 
 # --- silver -----------------------------------------------------------------------------
@@ -410,8 +361,8 @@ def land_session_records(spark: SparkSession, session_meta: DataFrame, lake: Lak
     """Flatten API records to one row per version and request; store partitioned by site."""
     flat = session_meta_ops.flatten_requests(session_meta)
     dynamic_overwrite(balanced_by(flat, "site"), lake.session_records, ["site"])
-    stored = spark.read.parquet(lake.session_records)
-    return stored.select(*flat.columns)
+    # With the schema given, a site named 007 stays text.
+    return spark.read.schema(flat.schema).parquet(lake.session_records).select(*flat.columns)
 
 
 def merge_session_records(
@@ -421,68 +372,52 @@ def merge_session_records(
     cutoff: dt.datetime | None = None,
     lookback_hours: float = 72.0,
 ) -> DataFrame:
-    """Store the session table as of ``cutoff``, then merge later versions into a new table version.
+    """Merge record versions newer than ``cutoff`` less the lookback into the stored session table.
 
-    Versions are written to new folders and never modified, so readers of an
-    earlier version are unaffected and a failed merge leaves the stored one
-    current. Without ``cutoff`` the last ``lookback_hours`` of the data are
-    merged into the table built from everything before.
+    The first call stores the table as of ``cutoff`` before it merges; later
+    calls merge into what is stored, so their input may hold new records alone.
+    Each merge commits a new version whole; readers of an earlier one are not
+    disturbed. Without ``cutoff`` the last ``lookback_hours`` of the data are merged.
     """
     if cutoff is None:
         latest = session_meta.agg(F.max("updated_at")).first()[0]
         cutoff = latest - dt.timedelta(hours=lookback_hours) if latest else dt.datetime(1970, 1, 1)
     cutoff_lit = F.lit(cutoff).cast("timestamp")
-    base = f"{lake.table('session_records_current')}"
-    first_version = f"{base}/version=0"
-    session_meta_ops.latest_versions(session_meta.where(F.col("updated_at") <= cutoff_lit)).write.mode(
-        "overwrite"
-    ).parquet(first_version)
-    stored = spark.read.parquet(first_version)
+    table = SnapshotTable(spark, lake.table("session_records_current"))
+    if not table.folders():
+        table.commit([table.write(session_meta_ops.latest_versions(session_meta.where(F.col("updated_at") <= cutoff_lit)))])
     since = cutoff_lit - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600.0))
-    updates = session_meta.where(F.col("updated_at") > since)
-    merged = session_meta_ops.merge_versions(stored, updates)
-    next_version = f"{base}/version=1"
-    merged.write.mode("overwrite").parquet(next_version)
-    return spark.read.parquet(next_version).select(*session_meta_ops.META_COLUMNS)
+    stored = table.read(session_meta_ops.latest_versions(session_meta).schema)
+    merged = session_meta_ops.merge_versions(stored, session_meta.where(F.col("updated_at") > since))
+    table.commit([table.write(merged)])
+    return table.read(merged.schema).select(*session_meta_ops.META_COLUMNS)
 
 
 def store_station_history(spark: SparkSession, snapshots: DataFrame, lake: Lake) -> DataFrame:
     """Build or extend the type-2 station table without rewriting closed history.
 
-    The stored table is partitioned by ``state`` and ``run``: each run adds its
-    newly closed rows under a run named by the high mark of the exports it
-    took in, and replaces only the partition of open rows. Each station's
-    open row is rebuilt together with newer exports. A run repeated after a
-    stop writes the same run partition again, so no row is duplicated.
+    Each run adds a folder with the rows it closes, replaces the folder of open
+    rows, and commits both at once. A station's open row is rebuilt together
+    with its newer exports; exports older than its last stored change leave
+    its history as it is.
     """
-    path = lake.table("station_scd2")
-    schema = T.StructType(
-        list(station_history_schema().fields)
-        + [T.StructField("state", T.StringType()), T.StructField("run", T.StringType())]
-    )
-    stored = read_if_present(spark, path, schema)
-    open_rows = stored.where(F.col("state") == "open").select(
+    table, schema = SnapshotTable(spark, lake.table("station_scd2")), station_history_schema()
+    folders = table.folders()
+    closed = [f for f in folders if f.startswith("closed")]
+    open_rows = table.read(schema, [f for f in folders if f.startswith("open")]).select(
         *stations_ops.STATION_KEY, *stations_ops.ATTRIBUTES, F.col("valid_from").alias("updated_at")
     )
-    known = stored.groupBy(*stations_ops.STATION_KEY).agg(F.max("valid_from").alias("__known"))
+    known = open_rows.select(*stations_ops.STATION_KEY, F.col("updated_at").alias("__known"))
     fresh = (
         snapshots.join(known, list(stations_ops.STATION_KEY), "left")
         .where(F.col("__known").isNull() | (F.col("updated_at") > F.col("__known")))
         .select(*stations_ops.STATION_KEY, *stations_ops.ATTRIBUTES, "updated_at")
     )
-    mark = fresh.agg(F.max("updated_at").alias("hi")).first()["hi"]
-    if mark is not None:
-        run = mark.strftime("%Y%m%dT%H%M%S%f")
-        rebuilt = stations_ops.history(open_rows.unionByName(fresh))
-        tagged = rebuilt.withColumn("state", F.when(F.col("valid_to").isNull(), "open").otherwise("closed")).withColumn(
-            "run", F.when(F.col("valid_to").isNull(), F.lit("current")).otherwise(F.lit(run))
-        )
-        # Staged first: the open rows are read from the partition being replaced.
-        staging = lake.staging("station_scd2")
-        tagged.write.mode("overwrite").partitionBy("state", "run").parquet(staging)
-        # Every station ends with one open row, so the open partition is always replaced.
-        dynamic_overwrite(spark.read.schema(schema).parquet(staging), path, ["state", "run"])
-    return spark.read.schema(schema).parquet(path).select(*stations_ops.SCD2_COLUMNS)
+    rebuilt = stations_ops.history(open_rows.unionByName(fresh)).select(*schema.fieldNames())
+    ended = table.write(rebuilt.where(F.col("valid_to").isNotNull()), "closed")
+    current = table.write(rebuilt.where(F.col("valid_to").isNull()), "open")
+    table.commit([*closed, ended, current])
+    return table.read(schema).select(*stations_ops.SCD2_COLUMNS)
 
 
 def station_history_schema() -> T.StructType:

@@ -1,50 +1,44 @@
 """Streaming merge of charging-API session records into the current-session table.
 
 Records may arrive in any order and be delivered more than once. Each batch
-is reduced to its newest version per session, merged with the stored rows
-of the sites it touches (the newer ``updated_at`` wins), and those site
-partitions are replaced. Merging is order-independent and a replayed batch
-changes nothing, so the table converges to the newest version of every
-session.
+adds its newest version per session to the table and rewrites nothing stored;
+reading takes the newest version over all batches, so a replayed batch changes
+nothing. Once in a while the batches are merged into one, which bounds what a
+reader has to combine.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chargelake.operators import session_meta
-from chargelake.plans.storage import dynamic_overwrite, read_if_present
+from chargelake.plans.snapshots import SnapshotTable
 from chargelake.streaming.meter_streams import _run
 
 
 def stream_record_merge(
     records: DataFrame,
     table_path: str,
-    staging_root: str,
     checkpoint: str,
-    schema: T.StructType,
     available_now: bool = True,
+    merge_every: int = 24,
 ):
-    """Keep ``table_path`` equal to the newest version of every streamed session record."""
+    """Add every streamed session record to the table at ``table_path``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark: SparkSession = batch.sparkSession
+        table = SnapshotTable(batch.sparkSession, table_path)
         newest = session_meta.latest_versions(batch)
-        stored = read_if_present(spark, table_path, schema).join(
-            newest.select("site").distinct(), "site", "left_semi"
-        )
-        merged = session_meta.merge_versions(stored.select(*newest.columns), newest)
-        # Stage first: the merge reads the partitions it is about to replace.
-        staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("overwrite").parquet(staging)
-        dynamic_overwrite(spark.read.parquet(staging), table_path, ["site"])
+        folders = [*table.folders(), table.write(newest)]
+        if len(folders) > merge_every:
+            folders = [table.write(session_meta.latest_versions(table.read(newest.schema, folders)))]
+        table.commit(folders)
 
     builder = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _run(builder, available_now)
 
 
-def read_merged_records(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*session_meta.META_COLUMNS)
+def read_merged_records(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The newest version of every session record; ``schema`` is that of the records."""
+    stored = SnapshotTable(spark, table_path).read(schema)
+    return session_meta.latest_versions(stored).select(*session_meta.META_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.quality import QualityError
 from chargelake.plans import jobs
+from chargelake.plans.snapshots import SnapshotTable
 from chargelake.plans.storage import Lake, read_bronze
 from tests.meter_rows import SCHEMA, line, small_meter_log
 
@@ -108,29 +109,40 @@ def test_increments_add_up_and_never_repeat_a_file(spark, lake):
     assert len(everything) <= expected.count()
 
 
-def test_increment_after_a_stop_drops_the_unfinished_rows(spark, lake):
+def test_increment_after_a_stop_loses_and_repeats_nothing(spark, lake, monkeypatch):
     meter = small_meter_log(spark)
     done = jobs.ingest_increment(spark, meter.where(F.col("file_path").startswith("alpha/")), lake)
-    # A run that wrote its rows but stopped before committing: a pending ledger
-    # entry and rows tagged with its id.
-    pending = meter.where(F.col("file_path").startswith("beta/")).select(
-        F.lit("stopped-run").alias("run_id"),
-        F.lit("pending").alias("status"),
-        "file_path",
-        "file_modified_at",
-        F.lit("beta").alias("site"),
-        F.lit(dt.date(2021, 5, 1)).alias("session_dt"),
-    ).distinct()
-    pending.write.mode("append").parquet(f"{lake.state}/ingest_ledger")
-    stray = jobs.bronze_ops.to_bronze(meter.where(F.col("file_path").startswith("beta/"))).withColumn(
-        "ingest_run", F.lit("stopped-run")
-    )
-    stray.write.mode("append").partitionBy("site", "session_dt").parquet(f"{lake.root}/bronze/incremental_meter_readings")
-    jobs.ingest_increment(spark, meter, lake, done.high_mark)
-    stored = spark.read.schema(jobs.INCREMENTAL_SCHEMA).parquet(f"{lake.root}/bronze/incremental_meter_readings")
+
+    def stop(self, folders):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SnapshotTable, "commit", stop)
+        with pytest.raises(RuntimeError):
+            jobs.ingest_increment(spark, meter, lake)
+    assert jobs.read_incremental_bronze(spark, lake).count() == done.rows.count() == 4
+    jobs.ingest_increment(spark, meter, lake)
+    stored = jobs.read_incremental_bronze(spark, lake)
     assert {r.site: r["count"] for r in stored.groupBy("site").count().collect()} == {"alpha": 4, "beta": 2, "gamma": 1}
 
 
+META = "session_uid string, api_session_id string, site string, station_id string, connection_time timestamp, disconnect_time timestamp, done_charging_time timestamp, kwh_delivered double, user_id string, updated_at timestamp, user_inputs array<struct<kwh_requested double, miles_requested int, wh_per_mile int, minutes_available int, requested_departure timestamp, payment_required boolean, modified_at timestamp>>"
+
+
+def test_merging_new_records_alone_keeps_the_stored_sessions(spark, lake):
+    # Session records made up for the test.
+    def record(uid, kwh, day):
+        at = dt.datetime(2021, 1, day)
+        return (uid, uid, "007", "s", at, None, None, kwh, None, at, None)
+
+    first = spark.createDataFrame([record("a", 1.0, 1), record("b", 2.0, 2)], META)
+    later = spark.createDataFrame([record("b", 5.0, 9), record("c", 3.0, 9)], META)
+    jobs.merge_session_records(spark, first, lake)
+    merged = jobs.merge_session_records(spark, later, lake)
+    assert {r.session_uid: r.kwh_delivered for r in merged.collect()} == {"a": 1.0, "b": 5.0, "c": 3.0}
+    assert {r.site for r in jobs.land_session_records(spark, first, lake).collect()} == {"007"}
+
+
 def test_gold_build_stops_on_repeated_keys(spark, lake):
     jobs.ingest_all_sites(spark, small_meter_log(spark), lake.bronze)
     jobs.build_silver(spark, lake)
@@ -179,11 +191,10 @@ def test_station_history_keeps_closed_files(spark, lake):
         ("s", "a", 40.0, "M1", None, True, dt.datetime(2021, 2, 1)),
     ]
     jobs.store_station_history(spark, spark.createDataFrame(first, schema), lake)
-    path = lake.table("station_scd2")
+    table = SnapshotTable(spark, lake.table("station_scd2"))
 
     def closed_files():
-        stored = spark.read.parquet(path).where("state = 'closed'")
-        return {r.f for r in stored.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
+        return {f for f in table.folders() if f.startswith("closed")}
 
     before = closed_files()
     later = first + [("s", "a", 48.0, "M1", None, True, dt.datetime(2021, 3, 1))]
@@ -192,3 +203,15 @@ def test_station_history_keeps_closed_files(spark, lake):
     assert before and before <= closed_files()
     rows = jobs.store_station_history(spark, spark.createDataFrame(later, schema), lake).collect()
     assert sorted((r.max_pilot_a, r.is_current) for r in rows) == [(32.0, False), (40.0, False), (48.0, True)]
+
+
+def test_station_history_takes_late_exports_of_other_stations(spark, lake):
+    # Station exports made up for the test: station b's arrive later, though they are older.
+    schema = "site string, station_id string, max_pilot_a double, evse_model string, firmware string, is_active boolean, updated_at timestamp"
+
+    def exports(station, *days):
+        return [("s", station, float(d), "M1", None, True, dt.datetime(2021, 1, d)) for d in days]
+
+    jobs.store_station_history(spark, spark.createDataFrame(exports("a", 1, 9), schema), lake)
+    rows = jobs.store_station_history(spark, spark.createDataFrame(exports("b", 2, 9), schema), lake).collect()
+    assert sorted((r.station_id, r.max_pilot_a) for r in rows) == [("a", 1.0), ("a", 9.0), ("b", 2.0), ("b", 9.0)]
