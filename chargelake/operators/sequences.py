@@ -135,26 +135,19 @@ def counter_decreases(typed_readings: DataFrame) -> DataFrame:
 def session_hourly_energy(typed_readings: DataFrame) -> DataFrame:
     """Energy each session drew in each clock hour, from its counter's rises.
 
-    Readings at one time count once (their largest value). A reading's rise is
-    its energy minus the largest energy of strictly earlier readings (the
-    first reading rises from 0); falls and resets add nothing. The rises of a
-    session add up to its largest energy when that is positive.
+    A rise is what a reading adds to the largest energy seen before it (0 at
+    first), so the rises of an hour add up to the largest energy by its end
+    less the largest before it. Readings are reduced to hours in one pass, and
+    only those few rows are put in order. Falls and resets add nothing; a
+    session's hours add up to its largest energy when that is positive.
     """
     kept = typed_readings.where(_finite("energy_delivered_kwh") & F.col("reading_ts").isNotNull())
-    per_time = (
-        clustered_by_bucket(kept, "session_uid", "reading_ts")
-        .groupBy("session_uid", BUCKET, "site", "reading_ts")
-        .agg(F.max("energy_delivered_kwh").alias("energy"))
-    )
-    scanned = with_prior_max(per_time, "session_uid", "reading_ts", "energy")
-    rise = F.col("energy") - F.coalesce(F.col("prior_max"), F.lit(0.0))
-    # The scan's bucket is the clock hour, so the result keeps its partitioning.
-    return (
-        scanned.where(rise > 0)
-        .groupBy("session_uid", BUCKET, "site")
-        .agg(F.sum(rise).alias("kwh"))
-        .select("session_uid", "site", F.col(BUCKET).alias("hour"), "kwh")
+    hours = kept.groupBy("session_uid", "site", _bucket("reading_ts").alias("hour")).agg(
+        F.max("energy_delivered_kwh").alias("top")
     )
+    earlier = Window.partitionBy("session_uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("top").over(earlier), F.lit(0.0))
+    return hours.withColumn("kwh", F.col("top") - before).where("kwh > 0").select("session_uid", "site", "hour", "kwh")
 
 
 def reading_gaps(typed_readings: DataFrame, min_gap_s: int = 300) -> DataFrame:
