@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Reading time as written by the loggers: ISO seconds with a UTC offset,
 # e.g. 2021-11-19T17:37:31+00:00 or 2021-11-19T10:37:31-07:00.
-READING_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+READING_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 # Session start text built from a file name: yyyy-MM-ddTHH:mm:ss.<fraction>.
 START_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$"
@@ -23,9 +23,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A double's text may also end in a letter for the cast (``1.5f``, ``16d``); a measure may not.
+TYPE_SUFFIX = r"[dDfF]\s*$"
+
+
 def parse_measure(c: Column | str) -> Column:
     """Text to double; text that is not a number gives NULL, ``NaN`` gives NaN."""
-    return _col(c).try_cast("double")
+    text = _col(c)
+    return F.when(~text.rlike(TYPE_SUFFIX), text.try_cast("double"))
 
 
 def parse_reading_ts(c: Column | str) -> Column:

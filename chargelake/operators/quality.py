@@ -16,6 +16,7 @@ from chargelake.functions import (
     is_finite_number,
     is_meter_file,
     name_start_text,
+    parse_measure,
     parse_reading_ts,
     parse_start_ts,
     path_site,
@@ -141,7 +142,7 @@ def measure_parse_failures(meter_log: DataFrame) -> DataFrame:
     aggs = []
     for c in NUMERIC_MEASURES:
         raw = F.col(c)
-        num = raw.try_cast("double")
+        num = parse_measure(raw)
         aggs += [
             F.count_if(raw.isNotNull() & num.isNull()).alias(f"{c}__bad"),
             F.count_if(F.isnan(num)).alias(f"{c}__nan"),
