@@ -92,7 +92,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
             yield frame[["digest"]].assign(tokenizer=version, n_bytes=frame["n_bytes"], n_tokens=counts)
 
     known = stored_counts(docs, cache_path, version)
-    missing = rows.select("digest", "n_bytes", "text").join(known, ["digest", "n_bytes"], "left_anti").dropDuplicates(["digest", "n_bytes"])
+    # Copies are dropped first, so that each task sends a text once, however many rows have it.
+    distinct = rows.select("digest", "n_bytes", "text").dropDuplicates(["digest", "n_bytes"])
+    missing = distinct.join(known, ["digest", "n_bytes"], "left_anti")
     missing.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     # Joining on the size too makes Spark shuffle both sides, and so split a text of very many copies.
     counts = stored_counts(docs, cache_path, version).groupBy("digest").agg(F.max("n_bytes").alias("n_bytes"), F.max("n_tokens").alias("n_tokens"))
