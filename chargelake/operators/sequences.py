@@ -220,3 +220,47 @@ def idle_time(typed_readings: DataFrame) -> DataFrame:
             "idle_share"
         ),
     )
+
+
+def station_faults(typed_readings: DataFrame) -> DataFrame:
+    """Per station and UTC day with a fault: fault times, and the sessions they interrupted.
+
+    The state is trimmed and upper-cased. A reading time is in FAULT if any of
+    its readings is, else in CHARGING if any is. A fault interrupts its session
+    if the session was charging at its latest earlier time without a fault; the
+    session resumed if it charged at any time after the day's last such fault.
+    """
+    state = F.upper(F.trim("charging_state"))
+    rank = F.when(state == "FAULT", 2).when(state == "CHARGING", 1).otherwise(0)
+    per_time = (
+        clustered_by_bucket(
+            typed_readings.where(F.col("charging_state").isNotNull() & F.col("reading_ts").isNotNull()),
+            "session_uid",
+            "reading_ts",
+        )
+        .groupBy("session_uid", BUCKET, "site", "station_id", "reading_ts")
+        .agg(F.max(rank).alias("rank"))
+        # Time and state of the times without a fault, in one number that grows with time.
+        .withColumn("calm", F.when(F.col("rank") < 2, F.unix_micros("reading_ts") * 2 + F.col("rank")))
+    )
+    scanned = with_prior_max(per_time, "session_uid", "reading_ts", "calm", "before")
+    fault = F.col("rank") == 2
+    was_charging = F.pmod("before", F.lit(2)) == 1
+    days = scanned.groupBy("session_uid", "site", "station_id", F.to_date("reading_ts").alias("day")).agg(
+        F.count_if(fault).alias("faults"),
+        F.max(F.when(fault & was_charging, F.col("reading_ts"))).alias("interrupted_at"),
+        F.max(F.when(F.col("rank") == 1, F.col("reading_ts"))).alias("charged_at"),
+    )
+    last_charge = F.max("charged_at").over(Window.partitionBy("session_uid"))
+    interrupted = F.col("interrupted_at").isNotNull()
+    return (
+        days.withColumn("last_charge", last_charge)
+        .where("faults > 0")
+        .groupBy("site", "station_id", "day")
+        .agg(
+            F.sum("faults").alias("fault_readings"),
+            F.count("*").alias("fault_sessions"),
+            F.count_if(interrupted).alias("interrupted_sessions"),
+            F.count_if(interrupted & (F.col("last_charge") < F.col("interrupted_at"))).alias("unresumed_sessions"),
+        )
+    )

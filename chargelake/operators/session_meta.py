@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.functions import exact_sum
+from chargelake.functions import exact_sum, is_finite_number
 
 META_COLUMNS = (
     "session_uid",
@@ -161,3 +161,37 @@ def approx_distinct_users(session_meta: DataFrame, rsd: float = 0.01) -> DataFra
         .groupBy("site", F.trunc(F.to_date("connection_time"), "month").alias("month"))
         .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
     )
+
+
+def reconcile_sessions(sessions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per site and month: sessions metered, recorded by the API or both, and how their energy differs.
+
+    A session's site and month are the meter's, or the record's if it was not
+    metered. Energy is compared where both sides have a number.
+    """
+    metered = sessions.select(
+        "session_uid",
+        F.struct("site", F.trunc("session_dt", "month").alias("month")).alias("meter"),
+        F.col("energy_delivered_kwh").alias("meter_kwh"),
+    )
+    recorded = latest.select(
+        "session_uid",
+        F.struct("site", F.trunc(F.to_date("connection_time"), "month").alias("month")).alias("api"),
+        F.col("kwh_delivered").alias("api_kwh"),
+    )
+    place = F.coalesce("meter", "api")
+    both = F.col("meter").isNotNull() & F.col("api").isNotNull()
+    compared = both & is_finite_number("meter_kwh") & is_finite_number("api_kwh")
+    return (
+        metered.join(recorded, "session_uid", "full_outer")
+        .groupBy(place["site"].alias("site"), place["month"].alias("month"))
+        .agg(
+            F.count_if(both).alias("matched"),
+            F.count_if(F.col("api").isNull()).alias("meter_only"),
+            F.count_if(F.col("meter").isNull()).alias("api_only"),
+            F.count_if(compared).alias("compared"),
+            F.sum(F.when(compared, F.col("meter_kwh"))).alias("meter_kwh"),
+            F.sum(F.when(compared, F.col("api_kwh"))).alias("api_kwh"),
+            F.max(F.when(compared, F.abs(F.col("meter_kwh") - F.col("api_kwh")))).alias("max_diff_kwh"),
+        )
+    )

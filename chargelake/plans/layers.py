@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chargelake.functions import parse_reading_ts
 from chargelake.operators import bronze, gold, silver
 from chargelake.sources.tables import Tables
 
@@ -28,6 +29,11 @@ def silver_sessions(t: Tables) -> DataFrame:
     return silver.sessions_from_meter_lines(t.meter_log)
 
 
+def timed_sessions(t: Tables) -> DataFrame:
+    """Sessions from the readings that have a valid time."""
+    return silver.sessions_from_meter_lines(t.meter_log.where(parse_reading_ts("reading_ts_raw").isNotNull()))
+
+
 def session_summary(t: Tables) -> DataFrame:
     return gold.session_summary(silver_sessions(t))
 

@@ -583,3 +583,26 @@ def charging_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def session_idle_time(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds each session was plugged in, charging, and idle (plugged in without current)."""
     return sequences.idle_time(layers.silver_readings(_tables(spark, folder)))
+
+
+def station_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults per station and day, and the charging sessions they interrupted, to send out repairs."""
+    return sequences.station_faults(layers.silver_readings(_tables(spark, folder)))
+
+
+def site_peak_shaving_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each site's monthly peak would drop if sessions charged evenly."""
+    return load.peak_shaving_potential(layers.silver_readings(_tables(spark, folder)))
+
+
+def session_least_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's wholesale cost beside the least it could have cost while plugged in."""
+    t = _tables(spark, folder)
+    hours = energy_cost.plugged_hours(layers.silver_readings(t))
+    return energy_cost.session_least_cost(hours, t.charging_sites, _rt_prices(t))
+
+
+def meter_api_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered sessions against charging-API records, per site and month."""
+    t = _tables(spark, folder)
+    return session_meta.reconcile_sessions(layers.timed_sessions(t), session_meta.latest_versions(t.session_meta))
