@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from chargelake.functions import name_date, path_site
 from chargelake.operators import bronze as bronze_ops
 from chargelake.operators import gold, quality, silver
+from chargelake.operators import session_exports as session_exports_ops
 from chargelake.operators import session_meta as session_meta_ops
 from chargelake.operators import stations as stations_ops
 from chargelake.operators.quality import QualityError
@@ -365,6 +366,19 @@ def land_session_records(spark: SparkSession, session_meta: DataFrame, lake: Lak
     return spark.read.schema(flat.schema).parquet(lake.session_records).select(*flat.columns)
 
 
+def land_session_exports(spark: SparkSession, exports: DataFrame, lake: Lake) -> DataFrame:
+    """Land the items of JSON export files; store them by site, and unreadable files apart.
+
+    Each run replaces the sites it has files for and the table of unreadable
+    files, so running it again on the same files doubles no row.
+    """
+    read = session_exports_ops.read_exports(exports)
+    read.where(F.col("export").isNull()).drop("export").write.mode("overwrite").parquet(lake.unreadable_exports)
+    records = session_exports_ops.exported_records(read)
+    dynamic_overwrite(balanced_by(records, "site"), lake.session_exports, ["site"])
+    return spark.read.schema(records.schema).parquet(lake.session_exports).select(*records.columns)
+
+
 def merge_session_records(
     spark: SparkSession,
     session_meta: DataFrame,

@@ -8,6 +8,8 @@ their writes first and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from chargelake.operators import (
     stations,
 )
 from chargelake.functions import path_site
-from chargelake.plans import jobs, layers
+from chargelake.plans import jobs, layers, refresh
 from chargelake.plans.storage import Lake, read_bronze
 from chargelake.session import fresh_folder, use_utc
 from chargelake.sources.tables import Tables
@@ -606,3 +608,23 @@ def meter_api_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Metered sessions against charging-API records, per site and month."""
     t = _tables(spark, folder)
     return session_meta.reconcile_sessions(layers.timed_sessions(t), session_meta.latest_versions(t.session_meta))
+
+
+def session_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land JSON exports of session records; return the stored rows."""
+    return jobs.land_session_exports(spark, _tables(spark, folder).session_exports, _lake(spark, "session-exports"))
+
+
+def incremental_refresh(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2021, 10, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Build all layers from files landed up to ``since``, then carry the later ones through.
+
+    Returns the daily mart and whether the second run brought rows for the site-day.
+    """
+    t, lake = _tables(spark, folder), _lake(spark, "incremental-refresh")
+    earlier = F.col("file_modified_at") <= F.lit(since.isoformat()).cast("timestamp")
+    refresh.refresh_new_files(spark, t.meter_log.where(earlier), lake)
+    brought = refresh.refresh_new_files(spark, t.meter_log, lake).withColumn("refreshed", F.lit(True))
+    daily = refresh.RefreshedLayers(spark, lake).read("daily")
+    return daily.join(brought, ["site", "session_dt"], "left").fillna(False, ["refreshed"])

@@ -36,12 +36,22 @@ class SnapshotTable:
         newest = self._newest()
         return list(newest["folders"]) if newest else []
 
-    def write(self, rows: DataFrame, label: str = "rows") -> str:
-        """Write ``rows`` to a new data folder, not yet part of the table, and return its name."""
+    def write(self, rows: DataFrame, label: str = "rows", by: str | None = None) -> str:
+        """Write ``rows`` to a new data folder, not yet part of the table, and return its name.
+
+        With ``by``, the folder has one part for each value of that column; a
+        part can be committed by itself, under the name that ``part`` gives.
+        """
         name = f"{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
+        writer = rows.write if by is None else rows.withColumn("part", F.col(by)).write.partitionBy("part")
+        writer.parquet(f"{self.path}/data/{name}")
         return name
 
+    @staticmethod
+    def part(folder: str, value: object) -> str:
+        """Name of the part of ``folder`` that holds ``value``, a date or a plain word."""
+        return f"{folder}/part={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
     def commit(self, folders: list[str]) -> None:
         """Make ``folders`` the table."""
         newest = self._newest()
@@ -53,4 +63,5 @@ class SnapshotTable:
         names = self.folders() if folders is None else folders
         if not names:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
+        stored = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
+        return stored.select(*schema.fieldNames())

@@ -46,6 +46,14 @@ class Lake:
     def session_records(self) -> str:
         return f"{self.root}/bronze/session_records"
 
+    @property
+    def session_exports(self) -> str:
+        return f"{self.root}/bronze/session_exports"
+
+    @property
+    def unreadable_exports(self) -> str:
+        return f"{self.root}/quarantine/session_exports"
+
     @property
     def state(self) -> str:
         return f"{self.root}/_state"

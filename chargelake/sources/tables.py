@@ -19,6 +19,9 @@ INPUT_TABLES = (
     "pv_systems",
     "pv_readings",
     "grid_prices",
+    "session_exports",
+    "site_solar_systems",
+    "site_solar_readings",
 )
 
 
