@@ -62,8 +62,8 @@ def checked_station(path: Column | str) -> Column:
     return F.coalesce(fail_on_bad_name(path), name_station(path))
 
 
-def to_bronze(meter_log: DataFrame, site: str | None = None) -> DataFrame:
-    """Meter lines to bronze rows, optionally for one site only.
+def to_bronze(meter_log: DataFrame, site: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Meter lines to bronze rows, optionally for one site only, with the ``keep`` columns behind.
 
     A ``.csv.gz`` file whose name lacks the station-and-start shape fails the
     job with an error naming the file.
@@ -79,6 +79,7 @@ def to_bronze(meter_log: DataFrame, site: str | None = None) -> DataFrame:
         name_start_text(fp).alias("session_start_ts"),
         path_site(fp).alias("site"),
         name_date(fp).alias("session_dt"),
+        *keep,
     )
 
 
