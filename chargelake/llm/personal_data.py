@@ -243,13 +243,20 @@ def written(spans: list[Span]) -> str:
 
 
 def learn_entities(docs: DataFrame, text_col: str = "text", max_rows: int = 2000, max_chars: int = 20_000) -> EntityField:
-    """Fit the field on at most ``max_rows`` texts of up to ``max_chars`` characters that hold a digit or ``@``.
+    """Fit the field on at most ``max_rows`` different texts of up to ``max_chars`` characters that hold a digit or ``@``.
 
-    The texts are drawn by a hash of the text.
+    The texts with the smallest hashes are drawn. A bound on the hash, taken
+    from the number of different texts, leaves about twice as many as needed,
+    so what the tasks send to the driver does not grow with the documents.
     """
     text = F.col(text_col)
-    usable = docs.where(text.rlike("[0-9@]") & (F.length(text) <= max_chars)).select(text.alias("text"))
-    drawn = usable.orderBy(F.xxhash64("text"), "text").limit(max_rows).collect()
+    usable = docs.where(text.rlike("[0-9@]") & (F.length(text) <= max_chars)).select(
+        text.alias("text"), F.xxhash64(text).alias("hash")
+    )
+    different = usable.agg(F.approx_count_distinct("hash")).first()[0]
+    if different > 2 * max_rows:
+        usable = usable.where(F.col("hash") < int(2**64 * 2 * max_rows / different) - 2**63)
+    drawn = usable.dropDuplicates(["hash"]).orderBy("hash").limit(max_rows).collect()
     return fit_field([r.text for r in drawn])
 
 

@@ -14,7 +14,8 @@ from chargelake.llm.decontamination import banded_alignment, benchmark_leaks
 from chargelake.llm.exact_dedup import exact_duplicates
 from chargelake.llm.near_duplicates import band_shape, near_duplicates
 from chargelake.llm.packing import fullest, pack_documents
-from chargelake.llm.personal_data import KINDS, Span, fit_field, found_spans, passes_luhn, pattern_spans, personal_data
+from chargelake.llm import personal_data as personal_data_module
+from chargelake.llm.personal_data import KINDS, Span, fit_field, found_spans, learn_entities, passes_luhn, pattern_spans, personal_data
 from chargelake.llm.substring_dedup import unique_passages
 from chargelake.llm.tokens import plain_tokenizer, token_counts, word_encoder
 from chargelake.llm.url_rules import Rule, judge_urls
@@ -255,3 +256,14 @@ def test_empty_tables(spark):
     assert exact_duplicates(none).count() == near_duplicates(none).count() == unique_passages(none).count() == 0
     assert pack_documents(none, path).count() == 0
     assert benchmark_leaks(none, none, item_col="doc_id").count() == 0
+
+
+def test_entity_sample_holds_different_texts(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(personal_data_module, "fit_field", drawn.extend)
+    texts = ["copy 1"] * 300 + [f"call {i}" for i in range(400)] + ["no digit", None, ""]
+    learn_entities(frame(spark, texts), max_rows=50)
+    assert len(set(drawn)) == len(drawn) == 50
+    drawn.clear()
+    learn_entities(frame(spark, texts), max_rows=500)
+    assert sorted(drawn) == sorted({t for t in texts if t and t != "no digit"})
