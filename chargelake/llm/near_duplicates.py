@@ -79,31 +79,32 @@ def band_values(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
     return out
 
 
-def similar_members(sets: list[np.ndarray], pivots: list[np.ndarray], pivot: int, visitor: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_members(sets: list[np.ndarray], pivots: list[np.ndarray], pivot: int, split: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For the texts of one meeting: first member of each one's component, and its number of links.
 
     Shared n-grams are counted through lists of the texts that have each. A
-    pair that also meets at a smaller pivot is counted there. Visitors are not
-    compared with each other.
+    pair that also meets at a smaller pivot is counted there. With ``split``,
+    the texts before it are compared with those from it on, and no others.
     """
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
     grams, owner = np.concatenate(sets), np.repeat(np.arange(m), sizes)
     order = np.argsort(grams, kind="stable")
-    _, place, count = np.unique(grams[order], return_inverse=True, return_counts=True)
-    having, begin = owner[order], np.cumsum(count) - count
+    _, place = np.unique(grams[order], return_inverse=True)
+    listed = owner[order] >= split
+    having, count = owner[order][listed], np.bincount(place[listed], minlength=place[-1] + 1)
+    begin = np.cumsum(count) - count
     spot = np.empty(len(grams), dtype=np.int64)
     spot[order] = place
-    parent, links = np.arange(m), np.zeros(m, dtype=np.int64)
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
+    component, links = np.arange(m), np.zeros(m, dtype=np.int64)
+    earlier = [p[p < pivot] for p in pivots]
+    # Filled up with the pivot itself, which is not among the earlier ones.
+    met = np.full((m, max(map(len, earlier))), pivot)
+    for i, own in enumerate(earlier):
+        met[i, : len(own)] = own
 
     start = 0
-    for i in range(m):
+    for i in range(split or m):
         own = spot[start : start + sizes[i]]
         start += sizes[i]
         n, at = count[own], begin[own]
@@ -112,16 +113,15 @@ def similar_members(sets: list[np.ndarray], pivots: list[np.ndarray], pivot: int
         shared[: i + 1] = 0
         # Compared without division, so that a pair right at the threshold is in.
         near = np.flatnonzero((shared > 0) & (shared * (1 + threshold) + 1e-9 >= threshold * (sizes[i] + sizes)))
-        if visitor[i]:
-            near = near[~visitor[near]]
-        for j in near.tolist():
-            a, b = root(i), root(j)
-            parent[max(a, b)] = min(a, b)
-            earlier = pivots[j][pivots[j] < pivot]
-            if not (len(earlier) and np.isin(earlier, pivots[i]).any()):
-                links[i] += 1
-                links[j] += 1
-    return np.array([root(i) for i in range(m)]), links
+        apart = component[near[component[near] != component[i]]]
+        if len(apart):
+            joined = np.append(apart, component[i])
+            component[np.isin(component, joined)] = joined.min()
+        if len(earlier[i]):
+            near = near[~np.isin(met[near], earlier[i]).any(axis=1)]
+        links[i] += len(near)
+        links[near] += 1
+    return component, links
 
 
 def near_duplicates(
@@ -143,9 +143,9 @@ def near_duplicates(
     (null: empty) are alone in their class. Ids are whole numbers; rows with a
     null id are left out; repeated rows are each returned.
 
-    More than ``meeting_rows`` texts at one place meet in parts. Texts outside
-    the largest class found there then visit every part, so no class is torn;
-    links within that class are counted in each part alone.
+    More than ``meeting_rows`` texts at one place meet in parts: each part by
+    itself, and each two parts once. So every pair is compared, and the work
+    for such a place grows with the square of its texts.
     """
     bands, rows = band_shape(threshold, recall, most_hashes)
     texts = texts_of(docs, id_col, text_col).where("id is not null").withColumn("id", F.col("id").cast("long"))
@@ -188,39 +188,30 @@ def near_duplicates(
                 yield pd.DataFrame({"id": part["id"], "pivots": part["pivots"], "visits": part["visits"], "grams": sets})
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for meeting in whole_groups(frames, ["pivot", "part"]):
-            ids = meeting["id"].to_numpy()
+        for meeting in whole_groups(frames, ["pivot", "low", "high"]):
+            ids, low = meeting["id"].to_numpy(), meeting["low"].iloc[0]
+            split = 0
+            if low < meeting["high"].iloc[0]:
+                split = int((meeting["part"] == low).sum())
+                if split in (0, len(ids)):
+                    continue  # One of the two parts is empty.
             sets = [np.frombuffer(g, dtype=np.uint32) for g in meeting["grams"]]
-            component, links = similar_members(sets, meeting["pivots"].tolist(), meeting["pivot"].iloc[0], meeting["visitor"].to_numpy(), threshold)
+            component, links = similar_members(sets, meeting["pivots"].tolist(), meeting["pivot"].iloc[0], split, threshold)
             yield pd.DataFrame({"a": ids, "b": ids[component], "n": links})
 
-    def verified(visits: DataFrame) -> DataFrame:
-        """Links from meetings; ``visits`` has the places (pivot, part, visitor) of each id."""
-        asked = visits.groupBy("id").agg(F.collect_list(F.struct("pivot", "part", "visitor")).alias("visits"))
-        sets = texts.dropDuplicates(["id"]) if repeated else texts
-        schema = "id long, pivots array<long>, visits array<struct<pivot:long,part:int,visitor:boolean>>, grams binary"
-        sent = sets.join(asked.join(meetings, "id"), "id").mapInPandas(send, schema)
-        spread = sent.select("id", "pivots", "grams", F.inline("visits")).repartition("pivot", "part").sortWithinPartitions("pivot", "part", "id")
-        return stored(spread.mapInPandas(meet, "a long, b long, n long"), "links")
-
+    parts = F.coalesce("parts", F.lit(1))
+    placed = places.join(crowds, "pivot", "left").select("id", "pivot", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), parts.alias("parts"))
+    visits = placed.groupBy("id").agg(F.collect_list(F.struct("pivot", "part", "parts")).alias("visits"))
     repeated = bool(texts.groupBy("id").count().where("count > 1").take(1))
-    own_part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0)).cast("int")
-    placed = places.join(crowds, "pivot", "left").select("id", "pivot", own_part.alias("part"), F.lit(False).alias("visitor"), "parts")
-    found = verified(placed.drop("parts"))
+    sets = texts.dropDuplicates(["id"]) if repeated else texts
+    schema = "id long, pivots array<long>, visits array<struct<pivot:long,part:int,parts:int>>, grams binary"
+    sent = sets.join(visits.join(meetings, "id"), "id").mapInPandas(send, schema).select("id", "pivots", "grams", F.inline("visits"))
+    met = sent.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        "id", "pivots", "grams", "pivot", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    spread = met.repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high", "part", "id")
+    found = stored(spread.mapInPandas(meet, "a long, b long, n long"), "links")
     classes = components(found.where("a <> b").select("a", "b"))
-    if crowds.take(1):
-        crowded = placed.where("parts is not null").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        sizes = crowded.groupBy("pivot", "class_id").count()
-        largest = sizes.groupBy("pivot").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"))
-        outside = crowded.join(largest, "pivot").where("class_id <> largest")
-        every = outside.select("id", "pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), (F.lit(True)).alias("visitor"))
-        hosts = crowded.join(largest, "pivot").where("class_id = largest").select("id", "pivot", "part", "visitor")
-        # Those outside the largest class are compared with it here, and with each other in parts below.
-        found = found.unionAll(verified(hosts.unionAll(every)))
-        blocks = outside.select("id", "pivot", "part", "parts")
-        guests = blocks.select("id", "pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to"), "part")
-        found = found.unionAll(verified(guests.select("id", "pivot", F.col("to").alias("part"), (F.col("to") != F.col("part")).alias("visitor"))))
-        classes = components(found.where("a <> b").select("a", "b"))
     counts = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("n_links"))
     named = counts.join(classes.withColumnRenamed("id", "first_id"), "first_id", "left")
     told = join_groups(of_first, named, ["first_id"], "left").select(

@@ -93,7 +93,7 @@ def similar_classes(texts, n=5, threshold=0.8):
     return [root(i) for i in range(len(texts))], [len(x) for x in links]
 
 
-@pytest.mark.parametrize("meeting_rows", [4000, 3])
+@pytest.mark.parametrize("meeting_rows", [4000, 3, 1])
 def test_similar_texts_share_a_class(spark, meeting_rows):
     draw, vocabulary, texts = random.Random(5), [f"w{i}" for i in range(400)], ["...", None, "a", "A!", ""]
     for _ in range(8):
@@ -106,8 +106,7 @@ def test_similar_texts_share_a_class(spark, meeting_rows):
     classes, links = similar_classes(texts)
     got = {r.doc_id: r for r in near_duplicates(frame(spark, texts), meeting_rows=meeting_rows).collect()}
     assert [got[i].class_id for i in range(len(texts))] == classes
-    if meeting_rows == 4000:
-        assert [got[i].n_links for i in range(len(texts))] == links
+    assert [got[i].n_links for i in range(len(texts))] == links
 
 
 def test_band_shape_reaches_the_recall():
