@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {UNKNOWN}
 
 
+def test_languages_are_the_same_with_models_in_tables(spark, sf_small):
+    documents = spark.read.parquet(f"{sf_small}/documents.parquet").limit(300).cache()
+    docs = documents.select("doc_id", "text").unionAll(spark.createDataFrame([(-1, None), (-2, "日本語 qqqzx Ωμέγα")], "doc_id long, text string"))
+    told = []
+    for max_grams in (2_000_000, 500):
+        models = learn_languages(documents, max_grams=max_grams)
+        told.append(identify_languages(docs, models).toPandas().sort_values("doc_id", ignore_index=True))
+    assert told[0]["lang_pred"].equals(told[1]["lang_pred"])
+    for column in ("score", "cross_entropy"):
+        assert np.allclose(told[0][column].astype(float), told[1][column].astype(float), atol=1e-4, equal_nan=True)
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     told = queries.document_quality(spark, sf_small).join(labels, "doc_id").where("held_out").toPandas()
