@@ -1,6 +1,7 @@
 """Learned operators against held-out rows, and the pipeline on a small folder."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -41,6 +42,15 @@ def test_languages_are_the_same_with_models_in_tables(spark, sf_small):
         assert np.allclose(told[0][column].astype(float), told[1][column].astype(float), atol=1e-4, equal_nan=True)
 
 
+def test_each_language_is_calibrated_on_its_own_texts(spark):
+    # Texts made up for the test, stored by language: few different words in xx, random letters in yy.
+    draw = random.Random(6)
+    plain = [("xx", " ".join(draw.choices(["abc", "abd", "acd"], k=12))) for _ in range(2000)]
+    varied = [("yy", "".join(draw.choices("efghijklmnopq ", k=50))) for _ in range(2000)]
+    models = learn_languages(spark.createDataFrame(plain + varied, "lang string, text string"), calibration_rows=20)
+    assert models.ceilings[1] > models.ceilings[0] + 0.5
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     told = queries.document_quality(spark, sf_small).join(labels, "doc_id").where("held_out").toPandas()
