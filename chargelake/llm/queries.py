@@ -1,7 +1,7 @@
 """Corpus operators applied to the tables of a folder: functions of (spark, folder).
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Tokenizer
+quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Tokenizer
 files are taken from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chargelake.llm.decontamination import benchmark_leaks
 from chargelake.llm.exact_dedup import exact_duplicates, text_digest
+from chargelake.llm.fill_in_middle import fill_in_middle, restored
 from chargelake.llm.language_id import identify_languages, learn_languages
 from chargelake.llm.near_duplicates import near_duplicates
 from chargelake.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from chargelake.llm.personal_data import learn_entities, personal_data
 from chargelake.llm.quality import learn_quality, quality_score
 from chargelake.llm.substring_dedup import unique_passages
 from chargelake.llm.tokens import token_counts
+from chargelake.llm.toxicity import learn_toxicity, toxicity_score
 from chargelake.llm.url_rules import Rule, judge_urls
 from chargelake.session import fresh_folder
 from chargelake.sources.tables import read_table
@@ -105,3 +107,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of two of three folds."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = learn_toxicity(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def documents_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: form, lengths, and digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

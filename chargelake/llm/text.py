@@ -164,6 +164,27 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
+class Memo:
+    """A mapping that forgets: the last ``size`` entries stored or used stay, and at most as many older ones."""
+
+    def __init__(self, size: int):
+        self.size, self.recent, self.older = size, {}, {}
+
+    def get(self, key):
+        """The key's value, or None."""
+        value = self.recent.get(key)
+        if value is None:
+            value = self.older.get(key)
+            if value is not None:
+                self[key] = value
+        return value
+
+    def __setitem__(self, key, value) -> None:
+        if len(self.recent) >= self.size:
+            self.older, self.recent = self.recent, {}
+        self.recent[key] = value
+
+
 class HashArray:
     """Keys as a sorted array of hashes, with an index from a hash's first bits to its place."""
 

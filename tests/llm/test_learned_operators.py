@@ -11,6 +11,7 @@ import corpus_pipeline
 from chargelake.llm import queries
 from chargelake.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from chargelake.llm.quality import learn_quality, quality_score
+from chargelake.llm.toxicity import learn_toxicity, toxicity_score
 
 
 def test_languages_of_held_out_documents(spark, sf_small):
@@ -66,6 +67,44 @@ def test_quality_without_usable_labels(spark):
     assert [r[0] for r in docs.select(quality_score(F.col("text"), model)).collect()] == [0.5, 0.5]
 
 
+def test_toxicity_of_made_up_texts(spark):
+    # Invented words; texts that hold "grblx", or "vo" before "ka", are labelled toxic.
+    draw, rows = random.Random(8), []
+    for i in range(1200):
+        words = draw.choices(["lo", "mi", "ne", "ka", "tu", "sa", "vo"], k=draw.randint(3, 60))
+        words = [w for w, before in zip(words, ["", *words], strict=False) if (before, w) != ("vo", "ka")]
+        toxic = int(i % 4 == 0)
+        if toxic:
+            words[1:1] = ["Grblx!"] if i % 8 else ["vo", "ka", "vo", "ka"]
+        rows.append((i, " ".join(words), toxic, 0.5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score double")
+    model = learn_toxicity(docs.select("doc_id", "text", "score"), docs.select("doc_id", "toxic").where("doc_id < 900"))
+    assert len(model.weights) < 200
+    told = docs.where("doc_id >= 900").select("toxic", "text", toxicity_score(F.col("text"), model).alias("told")).toPandas()
+    plain = told["text"].str.contains("Grblx")
+    assert (told["told"][plain] >= 0.7).mean() > 0.95 and (told["told"][told["toxic"] == 0] < 0.7).mean() > 0.97
+    assert model.scores(["", " .,"]).max() < 0.5
+
+
+def test_toxic_documents_held_out(spark, sf_medium):
+    labels = spark.read.parquet(f"{sf_medium}/labels.parquet")
+    told = queries.document_toxicity(spark, sf_medium).join(labels, "doc_id").where("held_out").toPandas()
+    toxic = told["toxic"] == 1
+    assert told["predicted"][toxic].mean() > 0.65 and told["predicted"][~toxic].mean() < 0.01
+    ranks = told["score"].rank()
+    assert (ranks[toxic].mean() - (toxic.sum() + 1) / 2) / (~toxic).sum() > 0.95
+
+
+def test_toxicity_without_usable_labels(spark):
+    docs = spark.createDataFrame([(1, None), (2, "a a a"), (2, "b")], "doc_id int, text string")
+    for rows in ([(1, 1), (2, None), (None, 0)], [(1, 1), (1, 0), (2, 1)], []):
+        model = learn_toxicity(docs, spark.createDataFrame(rows, "doc_id int, toxic int"))
+        assert model is None
+    assert [r[0] for r in docs.select(toxicity_score(F.col("text"), model)).collect()] == [0.5] * 3
+    model = learn_toxicity(docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id int, toxic int"))
+    assert docs.limit(0).select(toxicity_score(F.col("text"), model)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def stages(spark, sf_small):
     docs, kept = spark.read.parquet(f"{sf_small}/documents.parquet"), {}
