@@ -42,6 +42,11 @@ def chunk_ends(flat: np.ndarray, bits: int = 8) -> np.ndarray:
     return np.flatnonzero(chosen) + 1
 
 
+def summary(chunk: str) -> tuple[int, bool, bool]:
+    """Token ends inside a chunk, and whether it begins with white space and ends with a solid character."""
+    return len(TOKEN_END.findall(chunk)), chunk[0] in WHITE, chunk[-1] not in WHITE
+
+
 class TokenCounter:
     """Counts tokens chunk by chunk, and remembers the summaries of chunks met before.
 
@@ -53,16 +58,7 @@ class TokenCounter:
     longest = 4096
 
     def __init__(self, remembered: int = 50_000):
-        self.summaries = Memo(remembered)
-
-    def summary(self, chunk: str) -> tuple[int, bool, bool]:
-        """Token ends inside a chunk, and whether it begins with white space and ends with a solid character."""
-        known = self.summaries.get(chunk)
-        if known is None:
-            known = len(TOKEN_END.findall(chunk)), chunk[0] in WHITE, chunk[-1] not in WHITE
-            if len(chunk) <= self.longest:
-                self.summaries[chunk] = known
-        return known
+        self.summaries = Memo(summary, remembered)
 
     def split(self, texts: list[str]) -> Iterator[tuple[list[str], list[int]]]:
         """Chunks of each text, and the number of token ends up to the end of each chunk.
@@ -75,7 +71,8 @@ class TokenCounter:
             inner = [c for c in (cuts - start).tolist() if 0 < c < len(text)]
             chunks = [text[a:b] for a, b in pairwise([0, *inner, len(text)])] if text else []
             counts, solid = [], False
-            for inside, white_first, solid_last in map(self.summary, chunks):
+            for chunk in chunks:
+                inside, white_first, solid_last = self.summaries[chunk] if len(chunk) <= self.longest else summary(chunk)
                 counts.append(inside + (solid and white_first))
                 solid = solid_last
             yield chunks, list(accumulate(counts))

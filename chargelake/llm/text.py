@@ -9,7 +9,7 @@ numpy then processes without a Python step per character.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -164,26 +164,26 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
-class Memo:
-    """A mapping that forgets: the last ``size`` entries stored or used stay, and at most as many older ones."""
+class Memo(dict):
+    """Results of ``make`` by its argument: ``memo[x]`` makes what it has not kept.
 
-    def __init__(self, size: int):
-        self.size, self.recent, self.older = size, {}, {}
+    The last ``size`` results made or used stay, and at most as many older ones.
+    """
+
+    def __init__(self, make: Callable, size: int):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
 
-    def get(self, key):
-        """The key's value, or None."""
-        value = self.recent.get(key)
+    def __missing__(self, key):
+        value = self.older.get(key)
         if value is None:
-            value = self.older.get(key)
-            if value is not None:
-                self[key] = value
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
-    def __setitem__(self, key, value) -> None:
-        if len(self.recent) >= self.size:
-            self.older, self.recent = self.recent, {}
-        self.recent[key] = value
-
 
 class HashArray:
     """Keys as a sorted array of hashes, with an index from a hash's first bits to its place."""

@@ -9,8 +9,8 @@ and their counts are appended for the next run.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.llm.text import runs, texts_of
+from chargelake.llm.text import Memo, runs, texts_of
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_bytes long, n_tokens long"
 
@@ -102,47 +102,62 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     return joined.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
 
 
+#: How the tokenizers that ``WordEncoder`` knows split lower-case text into parts.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same for lower-case text of ASCII and Latin letters, which also needs no other normalising.
+LATIN_PARTS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-\u017f]+|[0-9²³¹¼-¾]|[^\t-\r\x20a-zªµºß-öø-\u017f0-9²³¹¼-¾]+"
+)
+#: Characters beyond these, and U+0130, which becomes two in lower case.
+NOT_LATIN = re.compile("[^\t-\r\x20-\x7e\xa1-\u012f\u0131-\u017f]")
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space between words.
 
-    With such a tokenizer a text's ids are those of its words in turn, so each
-    process keeps the ids of up to ``limit`` words it has met.
+    With such a tokenizer a text's ids are those of its parts in turn: letters,
+    digits and signs in Latin texts, else whole words. Each process keeps the
+    ids of the parts met lately, up to twice ``size``.
     """
 
     words = staticmethod(re.compile(r"[^ \t\n\v\f\r]+").findall)
-    #: Characters that str.split takes for white space and tokenizers do not.
-    odd = re.compile("[\x1c-\x1f]")
-
-    def __init__(self, path: str, limit: int = 1_000_000):
-        self.tokenizer, self.known, self.limit = plain_tokenizer(path), {}, limit
-
-    def learn(self, words: list[str]) -> None:
-        """Encode words together, and keep the ids of each as little-endian 32-bit bytes."""
-        if len(self.known) > self.limit:
-            self.known.clear()
-        for start in range(0, len(words), 64):  # the library is fastest on short texts
-            some = words[start : start + 64]
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids, begins = np.array(encoded.ids, dtype="<u4").tobytes(), [a for a, _ in encoded.offsets]
-            first = end = 0
-            for word in some:
-                end += len(word) + 1
-                last = bisect_left(begins, end, first)
-                self.known[word] = ids[4 * first : 4 * last]
-                first = last
+
+    def __init__(self, path: str, size: int = 400_000):
+        from tokenizers import pre_tokenizers
+
+        self.tokenizer = plain_tokenizer(path)
+        self.part_ids = self.tokenizer.model.tokenize
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        splits = json.loads(self.tokenizer.to_str())["pre_tokenizer"].get("pretokenizers", [{}])
+        self.splits_latin = splits[0].get("pattern") == {"Regex": PARTS}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = Memo(lambda code: as_bytes.pre_tokenize_str(chr(code))[0][0], 1000)
+        self.parts = Memo(self.ids_of_part, size)
+        self.others = Memo(self.ids_of_word, size // 4)
+
+    def is_latin(self, text: str) -> bool:
+        """Whether a text can be split by ``LATIN_PARTS``."""
+        return self.splits_latin and not NOT_LATIN.search(text) and not any(token in text for token in self.special)
+
+    def ids_of_part(self, part: str) -> bytes:
+        if not part.isascii():
+            part = part.translate(self.letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.part_ids(part)])
+
+    def ids_of_word(self, word: str) -> bytes:
+        if self.is_latin(word):
+            return self.ids_of_latin(word)
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def ids_of_latin(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, LATIN_PARTS.findall(text.lower())))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit bytes."""
-        split = [self.words(t) if self.odd.search(t) else t.split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [i for i, ids in enumerate(found) if None in ids]
-        new = {w for i in gaps for w, ids in zip(split[i], found[i], strict=True) if ids is None}
-        if new:
-            self.learn(list(new))
-            fresh = self.known
-            for i in gaps:
-                found[i] = [fresh[w] if ids is None else ids for w, ids in zip(split[i], found[i], strict=True)]
-        return [b"".join(ids) for ids in found]
+        return [
+            self.ids_of_latin(text) if self.is_latin(text) else b"".join(map(self.others.__getitem__, self.words(text)))
+            for text in texts
+        ]
 
 
 @cache

@@ -17,7 +17,7 @@ from chargelake.llm.packing import fullest, pack_documents
 from chargelake.llm import personal_data as personal_data_module
 from chargelake.llm.personal_data import KINDS, Span, fit_field, found_spans, learn_entities, passes_luhn, pattern_spans, personal_data
 from chargelake.llm.substring_dedup import unique_passages
-from chargelake.llm.tokens import plain_tokenizer, token_counts, word_encoder
+from chargelake.llm.tokens import WordEncoder, plain_tokenizer, token_counts, word_encoder
 from chargelake.llm.url_rules import Rule, judge_urls
 
 TEXT = "doc_id long, text string"
@@ -179,9 +179,14 @@ def test_fullest_combination():
 
 def test_word_encoder_equals_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [t or "" for t in ODD]
-    whole = plain_tokenizer(path).encode_batch(texts, add_special_tokens=False)
-    assert word_encoder(path).encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole]
+    draw = random.Random(9)
+    # Every code point up to the first Greek letters, then a mix of scripts and signs.
+    signs = [chr(c) for c in range(0x380)] + ["'S", "'ll", "Ω", "Σ", "ﬁ", "\u0301", "中", "😀", "\u2019", "\u2003", "<|endoftext|>", "<|", "½"]
+    texts = [t or "" for t in ODD] + [f"ab{c}Cd1 {c}{c} x{c}" for c in signs]
+    texts += ["".join(draw.choices([*"aeE .,'12\né", *signs], k=draw.randint(1, 60))) for _ in range(3000)]
+    whole = [np.array(e.ids, dtype="<u4").tobytes() for e in plain_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
+    for encoder in (word_encoder(path), WordEncoder(path, size=3)):
+        assert encoder.encode(texts) == whole
 
 
 PATTERNS = (
