@@ -62,6 +62,15 @@ def checked_station(path: Column | str) -> Column:
     return F.coalesce(fail_on_bad_name(path), name_station(path))
 
 
+def metered_sessions(meter_log: DataFrame) -> DataFrame:
+    """``session_uid``, ``site`` and ``station_id`` of each meter file, which its path alone tells."""
+    files = meter_files(meter_log).select("file_path").distinct()
+    site, station = path_site("file_path"), checked_station("file_path")
+    return files.select(
+        session_uid(site, station, name_start_text("file_path")).alias("session_uid"), site.alias("site"), station.alias("station_id")
+    )
+
+
 def to_bronze(meter_log: DataFrame, site: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Meter lines to bronze rows, optionally for one site only, with the ``keep`` columns behind.
 

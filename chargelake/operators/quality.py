@@ -8,6 +8,7 @@ driver with the count, before anything is replaced.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,27 +56,30 @@ def reading_timestamp_counts(meter_log: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("bad_rows") == 0)
 
 
-def typed_timestamp_counts(typed_readings: DataFrame) -> DataFrame:
-    """The same counts over already typed readings (NULL means unparseable)."""
-    bad_reading = F.col("reading_ts").isNull()
-    bad_start = F.col("session_start_ts").isNull()
-    return typed_readings.agg(
+def bad_timestamp_counts() -> list[Column]:
+    """The same counts as aggregates over typed readings (NULL means unparseable)."""
+    bad_reading, bad_start = F.col("reading_ts").isNull(), F.col("session_start_ts").isNull()
+    return [
         F.count_if(bad_reading).alias("bad_reading_ts"),
         F.count_if(bad_start).alias("bad_session_start"),
         F.count_if(bad_reading | bad_start).alias("bad_rows"),
-    ).withColumn("passed", F.col("bad_rows") == 0)
+    ]
 
 
-def timestamp_gate(typed_readings: DataFrame) -> None:
-    """Raise ``QualityError`` with the count if any reading lacks a valid time."""
-    row = typed_timestamp_counts(typed_readings).first()
-    if not row["passed"]:
+def require_timestamps(counts: dict[str, int]) -> None:
+    """Raise ``QualityError`` if ``bad_timestamp_counts`` found any."""
+    if counts["bad_rows"]:
         raise QualityError(
-            f"{row['bad_rows']} readings have a missing or unparseable timestamp "
-            f"({row['bad_reading_ts']} reading times, {row['bad_session_start']} session starts)"
+            f"{counts['bad_rows']} readings have a missing or unparseable timestamp "
+            f"({counts['bad_reading_ts']} reading times, {counts['bad_session_start']} session starts)"
         )
 
 
+def timestamp_gate(typed_readings: DataFrame) -> None:
+    """Raise ``QualityError`` with the count if any reading lacks a valid time."""
+    require_timestamps(typed_readings.agg(*bad_timestamp_counts()).first().asDict())
+
+
 # --- keys -------------------------------------------------------------------------
 
 
@@ -189,12 +193,14 @@ def duplicate_readings(meter_log: DataFrame) -> DataFrame:
 # --- references between tables ----------------------------------------------------
 
 
-def _orphans(child: DataFrame, key: Column, parent: DataFrame, parent_key: Column, relation: str):
-    keys = child.select(key.alias("k")).where(F.col("k").isNotNull()).distinct()
-    parents = parent.select(parent_key.alias("k")).where(F.col("k").isNotNull()).distinct()
-    return keys.join(parents, "k", "left_anti").select(
-        F.lit(relation).alias("relation"), F.col("k").alias("orphan_key")
-    )
+def _keys(rows: DataFrame, children: dict[str, Column], parents: dict[str, Column]) -> DataFrame:
+    """The keys that each row has in the named relations, as a child or as a parent."""
+    sides = [
+        F.struct(F.lit(relation).alias("relation"), key.cast("string").alias("key"), F.lit(is_parent).alias("is_parent"))
+        for is_parent, side in ((False, children), (True, parents))
+        for relation, key in side.items()
+    ]
+    return rows.select(F.inline(F.array(*sides))).where(F.col("key").isNotNull())
 
 
 def referential_integrity(
@@ -207,35 +213,22 @@ def referential_integrity(
 ) -> DataFrame:
     """Distinct child keys without a parent, one row per relation and key.
 
-    Each side is reduced to its distinct keys before the anti join, so the
-    join moves one row per key; the planner broadcasts a side only when its
-    measured size is under the broadcast threshold.
+    Every table is read once. Its keys meet those of the other tables in one
+    aggregation, which reduces repeated keys before they are shuffled.
     """
-    station_key = F.concat_ws(":", "site", "station_id")
-    parts = [
-        _orphans(sessions, F.col("site"), charging_sites, F.col("site"), "session_site"),
-        _orphans(
-            sessions.where(F.col("site").isNotNull() & F.col("station_id").isNotNull()),
-            station_key,
-            station_snapshots,
-            station_key,
-            "session_station",
-        ),
-        _orphans(session_meta, F.col("session_uid"), sessions, F.col("session_uid"), "meta_session"),
-        _orphans(session_meta, F.col("site"), charging_sites, F.col("site"), "meta_site"),
-        _orphans(
-            pv_readings,
-            F.col("system_id").cast("string"),
-            pv_systems,
-            F.col("system_id").cast("string"),
-            "pv_system",
-        ),
-        _orphans(pv_systems, F.col("site"), charging_sites, F.col("site"), "pv_site"),
+    site, uid, system = F.col("site"), F.col("session_uid"), F.col("system_id")
+    station = F.concat_ws(":", "site", "station_id")
+    whole_station = F.when(site.isNotNull() & F.col("station_id").isNotNull(), station)
+    keys = [
+        _keys(sessions, {"session_site": site, "session_station": whole_station}, {"meta_session": uid}),
+        _keys(session_meta, {"meta_session": uid, "meta_site": site}, {}),
+        _keys(charging_sites, {}, {"session_site": site, "meta_site": site, "pv_site": site}),
+        _keys(station_snapshots, {}, {"session_station": station}),
+        _keys(pv_readings, {"pv_system": system}, {}),
+        _keys(pv_systems, {"pv_site": site}, {"pv_system": system}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    met = reduce(DataFrame.unionByName, keys).groupBy("relation", "key").agg(F.bool_or("is_parent").alias("has_parent"))
+    return met.where("not has_parent").select("relation", F.col("key").alias("orphan_key"))
 
 
 # --- freshness --------------------------------------------------------------------

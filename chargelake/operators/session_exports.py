@@ -31,7 +31,7 @@ def read_exports(exports: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), "content", F.lit(',{"end":'), digest.cast("string"), F.lit("}]"))
     whole = (F.size("listed") == 2) & (F.try_element_at("listed", F.lit(2))["end"] == digest)
     return (
-        exports.withColumn("listed", F.from_json(listed, EXPORT))
+        exports.withColumn("listed", F.from_json(listed, EXPORT, {"allowSingleQuotes": "false"}))
         .withColumn("export", F.when(whole, F.col("listed")[0]))
         .drop("listed")
     )

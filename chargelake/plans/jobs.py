@@ -4,7 +4,7 @@ Each job is a short sequence of Spark writes with its checks placed so that a
 failure leaves the previous state readable:
 
 * bronze writes replace only the (site, session_date) partitions they touch;
-* the silver build checks timestamps before it replaces either table;
+* the silver tables are committed together, after every timestamp was checked;
 * gold is rebuilt only after the source tests on the published sessions pass.
 
 Row counts are read back from what was stored (Parquet footers), not from
@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,18 +169,18 @@ def ingest_increment(
     files = bronze_ops.meter_files(meter_log)
     if since is not None:
         files = files.where(F.col("file_modified_at") > F.lit(since).cast("timestamp"))
-    files = files.join(taken.select("file_path"), "file_path", "left_anti")
-    new_files = files.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at"))
+    key = FILE_SCHEMA.fieldNames()  # a file landed again at the same path counts as new
     # Written first: files that land meanwhile wait for the next run.
-    listed = table.write(new_files, "files")
+    listed = table.write(files.select(*key).distinct().join(taken, key, "left_anti"), "files")
     run_files = table.read(FILE_SCHEMA, [listed])
     summary = run_files.agg(F.count("*").alias("n"), F.max("file_modified_at").alias("hi")).first()
     if summary["n"] == 0:
         return IncrementalResult(None, None, 0, spark.createDataFrame([], BRONZE_SCHEMA))
     rows = bronze_ops.to_bronze(
-        bronze_ops.meter_files(meter_log).join(run_files.select("file_path"), "file_path", "left_semi")
+        bronze_ops.meter_files(meter_log).join(run_files, key, "left_semi")
     )
-    stored = table.write(balanced_by(rows.select(*bronze_ops.BRONZE_COLUMNS), *bronze_ops.BRONZE_PARTITIONS), "rows")
+    parts = list(bronze_ops.BRONZE_PARTITIONS)
+    stored = table.write(balanced_by(rows.select(*bronze_ops.BRONZE_COLUMNS), *parts), "rows", by=parts)
     table.commit([*done, listed, stored])
     return IncrementalResult(stored, summary["hi"], summary["n"], table.read(BRONZE_SCHEMA, [stored]).select(*bronze_ops.BRONZE_COLUMNS))
 
@@ -199,25 +199,53 @@ def read_incremental_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 # --- silver -----------------------------------------------------------------------------
 
 
+def silver_table(spark: SparkSession, lake: Lake) -> SnapshotTable:
+    """The silver layers: folders ``readings`` and ``sessions``, with a part for each session date."""
+    return SnapshotTable(spark, lake.table("silver"))
+
+
+def silver_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    readings = spark.createDataFrame([], silver_readings_schema())
+    return {"readings": readings.schema, "sessions": silver.sessions(readings).schema}
+
+
+def read_silver(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
+    """Rows of ``readings`` or ``sessions`` as last committed."""
+    table = silver_table(spark, lake)
+    folders = [f for f in table.folders() if f.startswith(f"{layer}-")]
+    if not folders:
+        table_name = READINGS_TABLE if layer == "readings" else SESSIONS_TABLE
+        raise FileNotFoundError(f"silver table {table_name} has not been built in {lake.root}")
+    return table.read(silver_schemas(spark)[layer], folders)
+
+
+def write_silver(spark: SparkSession, lake: Lake, bronze_rows: DataFrame) -> tuple[str, str]:
+    """Type bronze rows and write readings and sessions, not yet committed; return the two folders.
+
+    Timestamps are counted while the readings are written, so bronze is parsed
+    once. If any is missing or malformed the job raises with the count, and the
+    committed tables stay as they are.
+    """
+    table, schemas = silver_table(spark, lake), silver_schemas(spark)
+    counts = Observation()
+    typed = silver.readings(bronze_rows).observe(counts, *quality.bad_timestamp_counts())
+    readings = table.write(balanced_by(typed, "session_dt"), "readings", by="session_dt")
+    stored = table.read(schemas["readings"], [readings])
+    if not stored.isEmpty():  # without rows nothing is counted
+        quality.require_timestamps(counts.get)
+    sessions = silver.sessions(stored)
+    return readings, table.write(balanced_by(sessions, "session_dt"), "sessions", by="session_dt")
+
+
 def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Type bronze into readings and sessions, after checking every timestamp.
+    """Type bronze into readings and sessions, and commit both at once.
 
-    The check runs first, on the two timestamp columns only; if any reading
-    lacks a valid time the job raises with the count and neither silver table
-    is replaced. Sessions are built from the readings just written, so bronze
-    is parsed once. Returns the two tables' row and column counts.
+    Readers see the old tables until then, also if the job stops or a
+    timestamp is bad. Returns the two tables' row and column counts.
     """
-    typed = silver.readings(read_bronze(spark, lake.bronze))
-    quality.timestamp_gate(typed)
-    typed.write.mode("overwrite").parquet(lake.silver_readings)
-    readings = spark.read.parquet(lake.silver_readings)
-    silver.sessions(readings).write.mode("overwrite").parquet(lake.silver_sessions)
+    silver_table(spark, lake).commit(list(write_silver(spark, lake, read_bronze(spark, lake.bronze))))
     return table_counts(
-        spark,
-        {
-            READINGS_TABLE: spark.read.parquet(lake.silver_readings),
-            SESSIONS_TABLE: spark.read.parquet(lake.silver_sessions),
-        },
+        spark, {READINGS_TABLE: read_silver(spark, lake, "readings"), SESSIONS_TABLE: read_silver(spark, lake, "sessions")}
     )
 
 
@@ -231,27 +259,34 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 def backfill_silver(
     spark: SparkSession, lake: Lake, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
-    """Rebuild silver readings for session dates in [first, last] only.
+    """Rebuild the silver tables for session dates in [first, last] only; return the range's readings.
 
-    The readings table is partitioned by session date; bronze is read with
-    the same date bounds (pruned), checked, and only the partitions in range
-    are replaced. A range without data writes and removes nothing.
+    Bronze is read with the same date bounds (pruned) and checked. Dates in
+    range that bronze has rows for are replaced, in readings and sessions
+    together; all others keep their files.
     """
-    path = f"{lake.root}/silver/charging_meter_readings_by_date"
-    b = read_bronze(spark, lake.bronze)
-    if first is not None:
-        b = b.where(F.col("session_dt") >= F.lit(first))
-    if last is not None:
-        b = b.where(F.col("session_dt") <= F.lit(last))
-    typed = silver.readings(b)
-    quality.timestamp_gate(typed)
-    dynamic_overwrite(typed, path, ["session_dt"])
-    stored = read_if_present(spark, path, silver_readings_schema())
-    if first is not None:
-        stored = stored.where(F.col("session_dt") >= F.lit(first))
-    if last is not None:
-        stored = stored.where(F.col("session_dt") <= F.lit(last))
-    return stored.select(*silver.READING_COLUMNS)
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        if first is not None:
+            rows = rows.where(F.col("session_dt") >= F.lit(first))
+        return rows if last is None else rows.where(F.col("session_dt") <= F.lit(last))
+
+    table, schemas = silver_table(spark, lake), silver_schemas(spark)
+    before = table.folders()
+    written = write_silver(spark, lake, in_range(read_bronze(spark, lake.bronze)))
+
+    def parts(folder: str) -> list[str]:
+        """The folder's parts, one per session date."""
+        if "/" in folder:
+            return [folder]
+        days = table.read(schemas[folder.split("-")[0]], [folder]).select("session_dt").distinct().collect()
+        return [table.part(folder, day["session_dt"]) for day in days]
+
+    new = [part for folder in written for part in parts(folder)]
+    replaced = {(part.split("-")[0], part.split("/")[1]) for part in new}
+    kept = [part for folder in before for part in parts(folder) if (part.split("-")[0], part.split("/")[1]) not in replaced]
+    table.commit([*kept, *new])
+    return in_range(table.read(schemas["readings"], [f for f in [*kept, *new] if f.startswith("readings-")]))
 
 
 def silver_readings_schema() -> T.StructType:
@@ -288,12 +323,9 @@ def publish_silver(spark: SparkSession, lake: Lake, namespace: str = RAW_NAMESPA
     """Truncate-and-load both silver tables into ``namespace`` and report their counts.
 
     Both inputs are opened before either table is replaced, so a missing
-    input fails the job (naming the path) with the catalog unchanged.
+    table fails the job (naming it) with the catalog unchanged.
     """
-    sources = {
-        READINGS_TABLE: spark.read.parquet(lake.silver_readings),
-        SESSIONS_TABLE: spark.read.parquet(lake.silver_sessions),
-    }
+    sources = {READINGS_TABLE: read_silver(spark, lake, "readings"), SESSIONS_TABLE: read_silver(spark, lake, "sessions")}
     ensure_namespace(spark, namespace, f"{lake.root}/catalog/{namespace}.db")
     for name, df in sources.items():
         df.write.mode("overwrite").saveAsTable(f"{namespace}.{name}")
@@ -359,24 +391,57 @@ def refresh_all(spark: SparkSession, meter_log: DataFrame, lake: Lake, target: s
 
 
 def land_session_records(spark: SparkSession, session_meta: DataFrame, lake: Lake) -> DataFrame:
-    """Flatten API records to one row per version and request; store partitioned by site."""
-    flat = session_meta_ops.flatten_requests(session_meta)
-    dynamic_overwrite(balanced_by(flat, "site"), lake.session_records, ["site"])
-    # With the schema given, a site named 007 stays text.
-    return spark.read.schema(flat.schema).parquet(lake.session_records).select(*flat.columns)
+    """Add API records to the flat bronze table, one row per version and request; return the whole table.
+
+    Versions landed by an earlier run are skipped, so records may arrive in any
+    portions, also more than once. Repeats within a run stay.
+    """
+    table, schema = SnapshotTable(spark, lake.table("session_records")), session_meta_ops.flatten_requests(session_meta).schema
+    done, version = table.folders(), ["session_uid", "updated_at"]
+    new = session_meta.join(table.read(schema, done).select(*version).distinct(), version, "left_anti")
+    flat = session_meta_ops.flatten_requests(new.select(*session_meta.columns))
+    table.commit([*done, table.write(balanced_by(flat, "site"), by="site")])
+    return table.read(schema)
+
+
+#: One row per export file taken in, and whether it could be read.
+EXPORT_FILES = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("readable", T.BooleanType()),
+    ]
+)
 
 
 def land_session_exports(spark: SparkSession, exports: DataFrame, lake: Lake) -> DataFrame:
-    """Land the items of JSON export files; store them by site, and unreadable files apart.
+    """Add the items of newly landed JSON export files to their bronze table; return the whole table.
 
-    Each run replaces the sites it has files for and the table of unreadable
-    files, so running it again on the same files doubles no row.
+    A file is known by its path and time, so landing it again adds nothing, and
+    one that was replaced is taken in too. Files that can't be read are listed
+    apart (``unreadable_exports``).
     """
-    read = session_exports_ops.read_exports(exports)
-    read.where(F.col("export").isNull()).drop("export").write.mode("overwrite").parquet(lake.unreadable_exports)
-    records = session_exports_ops.exported_records(read)
-    dynamic_overwrite(balanced_by(records, "site"), lake.session_exports, ["site"])
-    return spark.read.schema(records.schema).parquet(lake.session_exports).select(*records.columns)
+    table, key = exports_table(spark, lake), ["file_path", "modified_at"]
+    done = table.folders()
+    taken = table.read(EXPORT_FILES, [f for f in done if f.startswith("files")])
+    read = session_exports_ops.read_exports(exports.join(taken.select(*key), key, "left_anti"))
+    # Written first: files that land meanwhile wait for the next run.
+    listed = table.write(read.select(*key, F.col("export").isNotNull().alias("readable")), "files")
+    records = session_exports_ops.exported_records(read.join(table.read(EXPORT_FILES, [listed]).select(*key), key, "left_semi"))
+    stored = table.write(balanced_by(records, "site"), "rows", by="site")
+    table.commit([*done, listed, stored])
+    return table.read(records.schema, [f for f in table.folders() if f.startswith("rows")])
+
+
+def exports_table(spark: SparkSession, lake: Lake) -> SnapshotTable:
+    return SnapshotTable(spark, lake.table("session_exports"))
+
+
+def unreadable_exports(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Path and time of each landed export file that is not one complete JSON object."""
+    table = exports_table(spark, lake)
+    files = table.read(EXPORT_FILES, [f for f in table.folders() if f.startswith("files")])
+    return files.where("not readable").drop("readable")
 
 
 def merge_session_records(

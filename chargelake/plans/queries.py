@@ -30,7 +30,7 @@ from chargelake.operators import (
     stations,
 )
 from chargelake.functions import path_site
-from chargelake.plans import jobs, layers, refresh
+from chargelake.plans import jobs, layers, refresh, star_schema
 from chargelake.plans.storage import Lake, read_bronze
 from chargelake.session import fresh_folder, use_utc
 from chargelake.sources.tables import Tables
@@ -160,7 +160,7 @@ def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Child keys without a parent across the lake's tables."""
     t = _tables(spark, folder)
     return quality.referential_integrity(
-        layers.silver_sessions(t), t.session_meta, t.charging_sites, t.station_snapshots, t.pv_readings, t.pv_systems
+        bronze.metered_sessions(t.meter_log), t.session_meta, t.charging_sites, t.station_snapshots, t.pv_readings, t.pv_systems
     )
 
 
@@ -494,7 +494,7 @@ def _with_silver(spark: SparkSession, folder: str, label: str) -> tuple[Tables,
 def silver_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Land bronze, build silver (timestamps checked first); return the stored readings."""
     _, lake, _ = _with_silver(spark, folder, "silver-readings")
-    return spark.read.parquet(lake.silver_readings)
+    return jobs.read_silver(spark, lake, "readings")
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -628,3 +628,11 @@ def incremental_refresh(
     brought = refresh.refresh_new_files(spark, t.meter_log, lake).withColumn("refreshed", F.lit(True))
     daily = refresh.RefreshedLayers(spark, lake).read("daily")
     return daily.join(brought, ["site", "session_dt"], "left").fillna(False, ["refreshed"])
+
+
+def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, test and publish the gold model as a star; return rows, orphans and energy of its tables."""
+    t = _tables(spark, folder)
+    return star_schema.build_star_schema(
+        spark, t.meter_log, t.station_snapshots, t.site_solar_systems, t.site_solar_readings, _lake(spark, "star-schema")
+    )

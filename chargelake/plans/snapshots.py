@@ -36,14 +36,17 @@ class SnapshotTable:
         newest = self._newest()
         return list(newest["folders"]) if newest else []
 
-    def write(self, rows: DataFrame, label: str = "rows", by: str | None = None) -> str:
+    def write(self, rows: DataFrame, label: str = "rows", by: str | list[str] | None = None) -> str:
         """Write ``rows`` to a new data folder, not yet part of the table, and return its name.
 
-        With ``by``, the folder has one part for each value of that column; a
-        part can be committed by itself, under the name that ``part`` gives.
+        With ``by``, the folder has one part for each value of that column, or
+        combination of columns. A part of one column can be committed by itself,
+        under the name that ``part`` gives.
         """
-        name = f"{label}-{uuid.uuid4().hex}"
-        writer = rows.write if by is None else rows.withColumn("part", F.col(by)).write.partitionBy("part")
+        name, writer = f"{label}-{uuid.uuid4().hex}", rows.write
+        if by is not None:
+            parts = {"part": by} if isinstance(by, str) else {f"part_{c}": c for c in by}
+            writer = rows.withColumns({part: F.col(c) for part, c in parts.items()}).write.partitionBy(*parts)
         writer.parquet(f"{self.path}/data/{name}")
         return name
 
@@ -63,5 +66,6 @@ class SnapshotTable:
         names = self.folders() if folders is None else folders
         if not names:
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
-        return stored.select(*schema.fieldNames())
+        # Rows hold their part's value too, so parts are found as plain subfolders.
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in names)).select(*schema.fieldNames())

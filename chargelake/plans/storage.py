@@ -34,26 +34,6 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze/charging_meter_readings"
 
-    @property
-    def silver_readings(self) -> str:
-        return f"{self.root}/silver/charging_meter_readings"
-
-    @property
-    def silver_sessions(self) -> str:
-        return f"{self.root}/silver/charging_sessions"
-
-    @property
-    def session_records(self) -> str:
-        return f"{self.root}/bronze/session_records"
-
-    @property
-    def session_exports(self) -> str:
-        return f"{self.root}/bronze/session_exports"
-
-    @property
-    def unreadable_exports(self) -> str:
-        return f"{self.root}/quarantine/session_exports"
-
     @property
     def state(self) -> str:
         return f"{self.root}/_state"

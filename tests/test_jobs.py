@@ -77,14 +77,31 @@ def test_silver_gate_fails_with_count_and_keeps_silver(spark, lake):
     jobs.ingest_all_sites(spark, bad, lake.bronze)
     with pytest.raises(QualityError, match="2 readings"):
         jobs.build_silver(spark, lake)
-    assert spark.read.parquet(lake.silver_readings).count() == 7
+    assert jobs.read_silver(spark, lake, "readings").count() == 7
 
 
 def test_sessions_sum_to_readings(spark, lake):
     jobs.ingest_all_sites(spark, small_meter_log(spark), lake.bronze)
     jobs.build_silver(spark, lake)
-    total = spark.read.parquet(lake.silver_sessions).agg(F.sum("n_readings")).first()[0]
-    assert total == spark.read.parquet(lake.silver_readings).count()
+    total = jobs.read_silver(spark, lake, "sessions").agg(F.sum("n_readings")).first()[0]
+    assert total == jobs.read_silver(spark, lake, "readings").count()
+
+
+def test_backfill_replaces_its_dates_in_the_silver_that_gold_reads(spark, lake):
+    meter = small_meter_log(spark)
+    jobs.ingest_all_sites(spark, meter, lake.bronze)
+    jobs.build_silver(spark, lake)
+    day = dt.date(2021, 5, 1)
+    more = spark.createDataFrame([line("gamma/s-8-2021-05-01T00-00-00-000000.csv.gz", 4, "2021-05-01T01:00:00+00:00")], SCHEMA)
+    jobs.ingest_all_sites(spark, meter.unionByName(more), lake.bronze)
+    for first, last in ((day, day), (day, day), (dt.date(2030, 1, 1), None)):
+        part = jobs.backfill_silver(spark, lake, first, last)
+    assert part.count() == 0
+    partly = {layer: sorted(map(str, jobs.read_silver(spark, lake, layer).collect())) for layer in ("readings", "sessions")}
+    jobs.build_silver(spark, lake)
+    for layer, rows in partly.items():
+        assert rows == sorted(map(str, jobs.read_silver(spark, lake, layer).collect()))
+    assert len(partly["readings"]) == 8
 
 
 def test_compaction_keeps_rows_and_bounds_files(spark, lake):
@@ -140,7 +157,11 @@ def test_merging_new_records_alone_keeps_the_stored_sessions(spark, lake):
     jobs.merge_session_records(spark, first, lake)
     merged = jobs.merge_session_records(spark, later, lake)
     assert {r.session_uid: r.kwh_delivered for r in merged.collect()} == {"a": 1.0, "b": 5.0, "c": 3.0}
-    assert {r.site for r in jobs.land_session_records(spark, first, lake).collect()} == {"007"}
+    for records in (first, first.unionByName(later), later.unionByName(later)):
+        landed = jobs.land_session_records(spark, records, lake)
+    assert sorted((r.site, r.session_uid, r.kwh_delivered) for r in landed.collect()) == [
+        ("007", "a", 1.0), ("007", "b", 2.0), ("007", "b", 5.0), ("007", "c", 3.0)
+    ]
 
 
 def test_gold_build_stops_on_repeated_keys(spark, lake):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -192,3 +193,9 @@ def test_layers_as_sql_views(spark, sf_tiny):
     by_sql = spark.sql("select site, session_dt, sessions from mart_daily_site_energy")
     by_df = queries.daily_site_energy(spark, sf_tiny).select("site", "session_dt", "sessions")
     assert sorted(by_sql.collect()) == sorted(by_df.collect())
+
+
+def test_integrity_check_reads_each_table_once(spark, sf_tiny):
+    plan = queries.referential_integrity(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    for table in ("meter_log", "session_meta", "charging_sites", "station_snapshots", "pv_readings", "pv_systems"):
+        assert len(re.findall(rf"FileScan parquet .*{table}\.parquet", plan)) == 1

@@ -55,15 +55,31 @@ def test_exports_that_are_not_one_object_are_set_aside(spark, scratch_dir):
     texts = {
         "good": good, "empty": "", "none": '{"meta": {"site": "007"}, "items": []}', "cut": good[:-3], "twice": good + good,
         "list": f"[{good}]", "behind": good + " x", "comma": good + "," + good, "null": "null", "bare": "{}",
+        "quotes": good.replace('"', "'"),
     }
     now = dt.datetime(2023, 1, 4)
     exports = spark.createDataFrame([(k, now, v) for k, v in texts.items()], "file_path string, modified_at timestamp, content string")
     lake = Lake(scratch_dir)
     for _ in range(2):
         rows = jobs.land_session_exports(spark, exports, lake).orderBy("api_session_id").collect()
-        aside = {r["file_path"] for r in spark.read.parquet(lake.unreadable_exports).collect()}
+        aside = {r["file_path"] for r in jobs.unreadable_exports(spark, lake).collect()}
     assert [(r["file_path"], r["api_session_id"], r["site"], r["kwh_delivered"], r["user_inputs"]) for r in rows] == [
         ("good", "a", "007", 2.0, []), ("good", "é", "007", 2.0, [])
     ]
     assert rows[0]["updated_at"] is None and rows[0]["connection_time"] is not None
-    assert aside == {"empty", "cut", "twice", "list", "behind", "comma", "null"}
+    assert aside == {"empty", "cut", "twice", "list", "behind", "comma", "null", "quotes"}
+
+
+def test_exports_landed_in_portions_all_stay(spark, scratch_dir):
+    # Export files made up for the test; one has an empty site, one is replaced later.
+    def file(path, day, *ids, site="007"):
+        items = ", ".join('{"id": "%s"}' % i for i in ids)
+        return path, dt.datetime(2023, 1, day), '{"meta": {"site": "%s"}, "items": [%s]}' % (site, items)
+
+    a, b, odd, again = file("a", 1, "x", "x"), file("b", 2, "y"), file("c", 2, "z", site=""), file("a", 3, "w")
+    lake, schema = Lake(scratch_dir), "file_path string, modified_at timestamp, content string"
+    for landed in ([a], [b, odd], [a, b, odd], [a, b, odd, again], []):
+        rows = jobs.land_session_exports(spark, spark.createDataFrame(landed, schema), lake)
+    assert sorted((r.file_path, r.site, r.api_session_id) for r in rows.collect()) == [
+        ("a", "007", "w"), ("a", "007", "x"), ("a", "007", "x"), ("b", "007", "y"), ("c", "", "z")
+    ]
