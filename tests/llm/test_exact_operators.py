@@ -120,7 +120,7 @@ def test_leaks_are_found_with_few_edits_and_nothing_else(spark):
     items = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(25)) for _ in range(6)]
     edited = f"{items[1][:40].upper()}zz{items[1][40:]}".replace(" ", "  ", 3)
     texts = [f"Before. {items[0]} After.", f"x {edited} y", items[2][:60], items[3][::-1], *ODD]
-    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "too short")], "item_id int, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "not there")], "item_id int, text string")
     for block_chars in (20_000_000, 300):
         got = {(r.doc_id, r.item_id): r for r in benchmark_leaks(frame(spark, texts), benchmark, block_chars=block_chars).collect()}
         assert set(got) == {(0, 0), (1, 1)}
@@ -128,6 +128,36 @@ def test_leaks_are_found_with_few_edits_and_nothing_else(spark):
         assert (got[0, 0].edits, got[1, 1].edits) == (0, 2)
 
 
+def test_items_of_any_length_are_found_like_by_brute_force(spark):
+    draw = random.Random(11)
+
+    def words(n):
+        return [draw.choice(["ab", "a", "cab", "b", "é1"]) for _ in range(n)]
+
+    items = {i: " ".join(words(draw.choice([1, 2, 3, 5, 9, 60]))) for i in range(40)}
+    items |= {50: "What is the capital of France?", 51: "法国的首都是哪里？", 52: "?!", 53: "東京"}
+    texts = [" ".join(words(draw.randint(0, 30))) for _ in range(40)]
+    texts += [f"x, {items[i]}; y" for i in (50, 51)] + ["我问：法国的首都是哪里呢", "what is the capital of frances", "東京都", *ODD, "ab", "a"]
+    texts += [f"{' '.join(words(5))} {item} b" for item in items.values() if len(item) > 60]
+
+    def plain(text):
+        return " ".join(re.findall(r"\w+", (text or "").lower()))
+
+    def holds(text, item):
+        """Word for word; in Chinese and Japanese any place is a bound."""
+        loose = re.search("[\u2e80-\u9fff]", item)
+        return bool(plain(item)) and (plain(item) in plain(text) if loose else f" {plain(item)} " in f" {plain(text)} ")
+
+    benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    found = [r for r in benchmark_leaks(frame(spark, texts), benchmark, edit_rate=0.0, block_chars=500).collect()]
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in items.items() if holds(text, item)}
+    # Longer items need not stand between the bounds of words.
+    assert {(r.doc_id, r.item_id) for r in found if r.item_chars < 40} == {(d, i) for d, i in expected if len(plain(items[i])) < 40}
+    assert {(r.doc_id, r.item_id) for r in found} >= expected and len(found) == len({(r.doc_id, r.item_id) for r in found})
+    for r in found:
+        assert plain(texts[r.doc_id][r.start : r.end]) == plain(items[r.item_id]) and r.item_chars == len(plain(items[r.item_id]))
+
+
 def test_banded_alignment_counts_edits():
     draw = np.random.default_rng(4)
     for _ in range(50):
