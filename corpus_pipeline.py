@@ -40,8 +40,8 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
+    """Documents that hold no benchmark item; items of under 16 characters, such as "yes", don't count."""
+    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark")).where("item_chars >= 16")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
