@@ -271,22 +271,10 @@ def backfill_silver(
             rows = rows.where(F.col("session_dt") >= F.lit(first))
         return rows if last is None else rows.where(F.col("session_dt") <= F.lit(last))
 
-    table, schemas = silver_table(spark, lake), silver_schemas(spark)
-    before = table.folders()
+    table = silver_table(spark, lake)
     written = write_silver(spark, lake, in_range(read_bronze(spark, lake.bronze)))
-
-    def parts(folder: str) -> list[str]:
-        """The folder's parts, one per session date."""
-        if "/" in folder:
-            return [folder]
-        days = table.read(schemas[folder.split("-")[0]], [folder]).select("session_dt").distinct().collect()
-        return [table.part(folder, day["session_dt"]) for day in days]
-
-    new = [part for folder in written for part in parts(folder)]
-    replaced = {(part.split("-")[0], part.split("/")[1]) for part in new}
-    kept = [part for folder in before for part in parts(folder) if (part.split("-")[0], part.split("/")[1]) not in replaced]
-    table.commit([*kept, *new])
-    return in_range(table.read(schemas["readings"], [f for f in [*kept, *new] if f.startswith("readings-")]))
+    table.commit(table.with_dates_of(list(written)))
+    return in_range(table.read(silver_readings_schema(), [f for f in table.folders() if f.startswith("readings-")]))
 
 
 def silver_readings_schema() -> T.StructType:

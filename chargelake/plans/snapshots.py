@@ -55,6 +55,27 @@ class SnapshotTable:
         """Name of the part of ``folder`` that holds ``value``, a date or a plain word."""
         return f"{folder}/part={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
+    def dated_parts(self, folder: str) -> list[str]:
+        """The parts of a folder that was written by a date, or a single part itself."""
+        if "/" in folder:
+            return [folder]
+        dates = self.spark.read.schema("part date").parquet(f"{self.path}/data/{folder}").distinct().collect()
+        return [self.part(folder, row["part"]) for row in dates]
+
+    def with_dates_of(self, written: list[str]) -> list[str]:
+        """The table's folders, with those dates replaced that ``written`` has parts for.
+
+        Folders of one layer share a label; each layer is replaced on its own.
+        """
+
+        def layer_and_date(part: str) -> tuple[str, str]:
+            return part.split("-")[0], part.split("/")[1]
+
+        new = [part for folder in written for part in self.dated_parts(folder)]
+        replaced = {layer_and_date(part) for part in new}
+        kept = [part for folder in self.folders() for part in self.dated_parts(folder) if layer_and_date(part) not in replaced]
+        return [*kept, *new]
+
     def commit(self, folders: list[str]) -> None:
         """Make ``folders`` the table."""
         newest = self._newest()
