@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.functions import is_finite_number
@@ -155,3 +155,39 @@ def site_hourly_production(hourly: DataFrame, dimension: DataFrame) -> DataFrame
         .groupBy("site", "hour")
         .agg(F.sum("kwh").alias("solar_kwh"))
     )
+
+
+def filled_readings(pv_readings: DataFrame) -> DataFrame:
+    """Every quarter hour from a system's first reading to its last, with missing power filled in and marked.
+
+    A gap takes its value from the same quarter hour of the nearest earlier and
+    later days that have one, in proportion to their distance, so that a filled
+    morning looks like a morning; with one such day only, from that day. Power is
+    NULL where no day has a value. Measured values stay as they are; several
+    readings of one quarter hour are averaged.
+    """
+    quarter = 900
+    kept = distinct_readings(pv_readings).where(is_finite_number("ac_power_kw"))
+    slot = F.floor(F.unix_seconds("ts") / F.lit(quarter)).cast("long")
+    measured = kept.groupBy("system_id", slot.alias("at")).agg(F.avg("ac_power_kw").alias("kw"))
+    span = measured.groupBy("system_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    grid = span.select("system_id", F.explode(F.sequence("first", "last")).alias("at"))
+    day = F.floor(F.col("at") / F.lit(READINGS_PER_DAY))
+    rows = grid.join(measured, ["system_id", "at"], "left").withColumn("day", day)
+    # One window holds one quarter hour of the day of one system: a row per day.
+    days = Window.partitionBy("system_id", F.col("at") % F.lit(READINGS_PER_DAY)).orderBy("day")
+    known = F.when(F.col("kw").isNotNull(), F.struct("day", "kw"))
+    rows = rows.select(
+        "*",
+        F.last(known, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.first(known, ignorenulls=True).over(days.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+    )
+    before, after = F.col("before"), F.col("after")
+    share = (F.col("day") - before["day"]) / (after["day"] - before["day"])
+    between = before["kw"] + (after["kw"] - before["kw"]) * share
+    return rows.select(
+        "system_id",
+        F.timestamp_seconds(F.col("at") * F.lit(quarter)).alias("interval_start"),
+        F.coalesce("kw", between, before["kw"], after["kw"]).alias("ac_power_kw"),
+        F.col("kw").isNull().alias("is_filled"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from chargelake.functions import name_date, path_site
 from chargelake.operators import bronze as bronze_ops
-from chargelake.operators import gold, quality, silver
+from chargelake.operators import driver_counts, gold, quality, silver
 from chargelake.operators import session_exports as session_exports_ops
 from chargelake.operators import session_meta as session_meta_ops
 from chargelake.operators import stations as stations_ops
@@ -460,6 +460,22 @@ def merge_session_records(
     return table.read(merged.schema).select(*session_meta_ops.META_COLUMNS)
 
 
+def add_driver_months(spark: SparkSession, session_meta: DataFrame, lake: Lake) -> DataFrame:
+    """Add API records to the stored monthly driver summaries; return all summaries.
+
+    Only the months that the records fall into are read and replaced. Adding
+    the same records again changes nothing.
+    """
+    table = SnapshotTable(spark, lake.table("monthly_drivers"))
+    added = table.write(driver_counts.monthly_drivers(session_meta), "added", by="month")
+    months = {part.split("/")[1] for part in table.dated_parts(added)}
+    touched = [part for folder in table.folders() for part in table.dated_parts(folder) if part.split("/")[1] in months]
+    schema = T.StructType.fromDDL(driver_counts.SUMMARY_SCHEMA)
+    merged = driver_counts.merged_drivers(table.read(schema, [*touched, added]))
+    table.commit(table.with_dates_of([table.write(merged, "months", by="month")]))
+    return table.read(schema)
+
+
 def store_station_history(spark: SparkSession, snapshots: DataFrame, lake: Lake) -> DataFrame:
     """Build or extend the type-2 station table without rewriting closed history.
 

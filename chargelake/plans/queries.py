@@ -17,6 +17,7 @@ from chargelake.operators import (
     approx,
     bronze,
     calendar,
+    driver_counts,
     energy_cost,
     landing,
     modeling,
@@ -636,3 +637,14 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return star_schema.build_star_schema(
         spark, t.meter_log, t.station_snapshots, t.site_solar_systems, t.site_solar_readings, _lake(spark, "star-schema")
     )
+
+
+def active_drivers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct drivers per site for every span of months, from stored monthly summaries."""
+    summaries = jobs.add_driver_months(spark, _tables(spark, folder).session_meta, _lake(spark, "driver-months"))
+    return driver_counts.drivers_of_all_periods(summaries)
+
+
+def solar_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete quarter-hour series of every solar system, missing readings filled and marked."""
+    return solar.filled_readings(_tables(spark, folder).pv_readings)
