@@ -72,7 +72,8 @@ def test_toxicity_of_made_up_texts(spark):
     draw, rows = random.Random(8), []
     for i in range(1200):
         words = draw.choices(["lo", "mi", "ne", "ka", "tu", "sa", "vo"], k=draw.randint(3, 60))
-        words = [w for w, before in zip(words, ["", *words], strict=False) if (before, w) != ("vo", "ka")]
+        while "vo ka" in (text := " ".join(words)):
+            words = text.replace("vo ka", "vo").split()
         toxic = int(i % 4 == 0)
         if toxic:
             words[1:1] = ["Grblx!"] if i % 8 else ["vo", "ka", "vo", "ka"]
