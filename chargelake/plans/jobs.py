@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargelake.functions import name_date, path_site
 from chargelake.operators import bronze as bronze_ops
 from chargelake.operators import driver_counts, gold, quality, silver
 from chargelake.operators import session_exports as session_exports_ops
@@ -34,7 +33,6 @@ from chargelake.plans.storage import (
     balanced_by,
     dynamic_overwrite,
     read_bronze,
-    read_if_present,
     spread_by_partition,
     write_bronze,
 )
