@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelake.operators import bronze as bronze_ops
-from chargelake.operators import driver_counts, gold, quality, silver
+from chargelake.operators import charging_plan, driver_counts, gold, quality, silver
 from chargelake.operators import session_exports as session_exports_ops
 from chargelake.operators import session_meta as session_meta_ops
 from chargelake.operators import stations as stations_ops
@@ -36,6 +36,7 @@ from chargelake.plans.storage import (
     spread_by_partition,
     write_bronze,
 )
+from chargelake.session import materialize
 
 RAW_NAMESPACE = "raw"
 GOLD_NAMESPACE = "gold"
@@ -474,6 +475,13 @@ def add_driver_months(spark: SparkSession, session_meta: DataFrame, lake: Lake)
     return table.read(schema)
 
 
+def plan_site_charging(spark: SparkSession, hours: DataFrame, lake: Lake) -> DataFrame:
+    """Store the cheapest schedule of each site's sessions and return it; ``hours`` comes from ``contended_hours``."""
+    table = SnapshotTable(spark, lake.table("charging_schedule"))
+    table.commit([table.write(charging_plan.least_cost_schedule(materialize(hours)), "schedule")])
+    return table.read(T.StructType.fromDDL(charging_plan.SCHEDULE_SCHEMA))
+
+
 def store_station_history(spark: SparkSession, snapshots: DataFrame, lake: Lake) -> DataFrame:
     """Build or extend the type-2 station table without rewriting closed history.
 

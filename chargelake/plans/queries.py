@@ -17,6 +17,7 @@ from chargelake.operators import (
     approx,
     bronze,
     calendar,
+    charging_plan,
     driver_counts,
     energy_cost,
     landing,
@@ -648,3 +649,14 @@ def active_drivers_any_period(spark: SparkSession, folder: str) -> DataFrame:
 def solar_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Complete quarter-hour series of every solar system, missing readings filled and marked."""
     return solar.filled_readings(_tables(spark, folder).pv_readings)
+
+
+def site_charging_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan each site's charging within its capacity and solar power; return real and least cost per site."""
+    t = _tables(spark, folder)
+    site_solar = solar.site_hourly_production(
+        solar.hourly_production(t.site_solar_readings), solar.system_dimension(t.site_solar_systems)
+    )
+    plugged = energy_cost.plugged_hours(layers.silver_readings(t))
+    hours = charging_plan.contended_hours(plugged, t.charging_sites, _rt_prices(t), site_solar)
+    return charging_plan.schedule_costs(jobs.plan_site_charging(spark, hours, _lake(spark, "site-charging")))
