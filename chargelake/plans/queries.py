@@ -28,13 +28,14 @@ from chargelake.operators import (
     sequences,
     serving,
     session_meta,
+    session_pairing as pairing,
     solar,
     stations,
 )
 from chargelake.functions import path_site
 from chargelake.plans import jobs, layers, refresh, star_schema
 from chargelake.plans.storage import Lake, read_bronze
-from chargelake.session import fresh_folder, use_utc
+from chargelake.session import fresh_folder, materialize, use_utc
 from chargelake.sources.tables import Tables
 
 
@@ -660,3 +661,11 @@ def site_charging_schedule(spark: SparkSession, folder: str) -> DataFrame:
     plugged = energy_cost.plugged_hours(layers.silver_readings(t))
     hours = charging_plan.contended_hours(plugged, t.charging_sites, _rt_prices(t), site_solar)
     return charging_plan.schedule_costs(jobs.plan_site_charging(spark, hours, _lake(spark, "site-charging")))
+
+
+def session_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered sessions paired with API records by time and energy, to find records under a wrong key."""
+    t = _tables(spark, folder)
+    metered = materialize(pairing.metered_spans(layers.silver_readings(t)))
+    recorded = pairing.recorded_spans(session_meta.latest_versions(t.session_meta))
+    return pairing.best_pairs(pairing.overlapping_pairs(metered, recorded))
