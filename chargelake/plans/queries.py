@@ -552,11 +552,19 @@ def station_scd2(spark: SparkSession, folder: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------------------
 
 
+def _yield_days(t: Tables) -> DataFrame:
+    daily = solar.daily_production(solar.hourly_production(t.pv_readings))
+    return modeling.training_days(daily, t.pv_readings, solar.system_dimension(t.pv_systems))
+
+
 def pv_expected_yield_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal daily-yield curve per solar system from its own history."""
-    t = _tables(spark, folder)
-    daily = solar.daily_production(solar.hourly_production(t.pv_readings))
-    return modeling.seasonal_yield_fit(daily, t.pv_readings, solar.system_dimension(t.pv_systems))
+    return modeling.seasonal_yield_fit(_yield_days(_tables(spark, folder)))
+
+
+def solar_output_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """When each solar system's daily yield fell below its own seasonal curve for good, and by how much."""
+    return modeling.yield_drops(materialize(_yield_days(_tables(spark, folder))))
 
 
 def station_load_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
