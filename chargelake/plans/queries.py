@@ -19,12 +19,14 @@ from chargelake.operators import (
     calendar,
     charging_plan,
     driver_counts,
+    energy_check,
     energy_cost,
     landing,
     modeling,
     load,
     prices,
     quality,
+    restatements,
     sequences,
     serving,
     session_meta,
@@ -121,6 +123,11 @@ def top_sessions_by_energy(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return serving.top_sessions_by_energy(layers.session_summary(_tables(spark, folder)), k)
 
 
+def daily_energy_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What the dashboard showed of each site-day and when, and how late and re-sent files changed it."""
+    return restatements.daily_energy_restatements(restatements.energy_by_landing_day(_tables(spark, folder).meter_log))
+
+
 # --- quality --------------------------------------------------------------------
 
 
@@ -159,6 +166,11 @@ def pilot_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.pilot_violations(layers.silver_readings(_tables(spark, folder)))
 
 
+def session_energy_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's energy counter against its power readings, to find meters that over-count."""
+    return energy_check.energy_crosscheck(layers.silver_readings(_tables(spark, folder)))
+
+
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Child keys without a parent across the lake's tables."""
     t = _tables(spark, folder)
