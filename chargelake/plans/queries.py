@@ -21,6 +21,7 @@ from chargelake.operators import (
     driver_counts,
     energy_check,
     energy_cost,
+    gold,
     landing,
     modeling,
     load,
@@ -35,7 +36,7 @@ from chargelake.operators import (
     stations,
 )
 from chargelake.functions import path_site
-from chargelake.plans import jobs, layers, refresh, star_schema
+from chargelake.plans import dashboard, jobs, layers, refresh, star_schema
 from chargelake.plans.storage import Lake, read_bronze
 from chargelake.session import fresh_folder, materialize, use_utc
 from chargelake.sources.tables import Tables
@@ -667,6 +668,22 @@ def active_drivers_any_period(spark: SparkSession, folder: str) -> DataFrame:
     return driver_counts.drivers_of_all_periods(summaries)
 
 
+def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the data of all dashboard pages as files with a manifest, all together or none."""
+    t = _tables(spark, folder)
+    summary, offset = materialize(layers.session_summary(t)), materialize(_solar_offset(t))
+    datasets = {
+        "session_extract": serving.session_extract(summary),
+        "daily_extract": serving.daily_extract(gold.daily_site_energy(summary)),
+        "duration_histogram": serving.duration_histogram(summary),
+        "user_cohorts": user_cohorts(spark, folder),
+        "solar_monthly_performance": solar_monthly_performance(spark, folder),
+        "solar_offset_hourly": offset,
+        "solar_peak_savings": energy_cost.solar_peak_savings(offset, t.charging_sites, _rt_prices(t)),
+    }
+    return dashboard.publish(spark, datasets, _lake(spark, "dashboard"))
+
+
 def solar_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Complete quarter-hour series of every solar system, missing readings filled and marked."""
     return solar.filled_readings(_tables(spark, folder).pv_readings)

@@ -36,6 +36,11 @@ class SnapshotTable:
         newest = self._newest()
         return list(newest["folders"]) if newest else []
 
+    @staticmethod
+    def new_folder(label: str) -> str:
+        """An unused name for a data folder."""
+        return f"{label}-{uuid.uuid4().hex}"
+
     def write(self, rows: DataFrame, label: str = "rows", by: str | list[str] | None = None) -> str:
         """Write ``rows`` to a new data folder, not yet part of the table, and return its name.
 
@@ -43,7 +48,7 @@ class SnapshotTable:
         combination of columns. A part of one column can be committed by itself,
         under the name that ``part`` gives.
         """
-        name, writer = f"{label}-{uuid.uuid4().hex}", rows.write
+        name, writer = self.new_folder(label), rows.write
         if by is not None:
             parts = {"part": by} if isinstance(by, str) else {f"part_{c}": c for c in by}
             writer = rows.withColumns({part: F.col(c) for part, c in parts.items()}).write.partitionBy(*parts)
