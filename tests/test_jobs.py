@@ -112,6 +112,17 @@ def test_compaction_keeps_rows_and_bounds_files(spark, lake):
     assert sorted(tuple(r) for r in read_bronze(spark, lake.bronze).collect()) == before
 
 
+def test_a_busy_day_of_a_site_lands_in_one_file(spark, lake):
+    times = [f"2021-05-01T{h:02}:{m:02}:00+00:00" for h in range(24) for m in range(60)]
+    lines = [line(f"alpha/s-{s}-2021-05-01T00-00-00-000001.csv.gz", 1, ts) for s in range(9) for ts in times]
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
+    try:
+        jobs.ingest_all_sites(spark, spark.createDataFrame(lines, SCHEMA).repartition(8), lake.bronze)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert [r.files for r in jobs.partition_files(spark, lake.bronze).collect()] == [1]
+
+
 def test_increments_add_up_and_never_repeat_a_file(spark, lake):
     meter = small_meter_log(spark)
     t1 = dt.datetime(2021, 5, 1, 12, 0)
