@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,15 @@ def test_compaction_keeps_rows_and_bounds_files(spark, lake):
     assert sorted(tuple(r) for r in read_bronze(spark, lake.bronze).collect()) == before
 
 
+def test_compaction_writes_each_partition_once_and_swaps_it_in(spark, lake):
+    jobs.ingest_all_sites(spark, small_meter_log(spark), lake.bronze)
+    landed = [f.name for f in Path(lake.bronze).rglob("*.parquet")]
+    jobs.compact_bronze(spark, lake)
+    compacted = [f.name for f in Path(lake.bronze).rglob("*.parquet")]
+    everything = [f.name for f in Path(lake.root).rglob("*.parquet")]
+    assert sorted(everything) == sorted([*landed, *compacted])
+
+
 def test_a_busy_day_of_a_site_lands_in_one_file(spark, lake):
     times = [f"2021-05-01T{h:02}:{m:02}:00+00:00" for h in range(24) for m in range(60)]
     lines = [line(f"alpha/s-{s}-2021-05-01T00-00-00-000001.csv.gz", 1, ts) for s in range(9) for ts in times]
