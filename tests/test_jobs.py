@@ -122,6 +122,13 @@ def test_compaction_writes_each_partition_once_and_swaps_it_in(spark, lake):
     assert sorted(everything) == sorted([*landed, *compacted])
 
 
+def test_tables_of_many_files_have_no_checksum_files(spark, lake):
+    jobs.ingest_all_sites(spark, small_meter_log(spark), lake.bronze)
+    jobs.build_silver(spark, lake)
+    for folder in (lake.bronze, f"{lake.table('silver')}/data"):
+        assert list(Path(folder).rglob("*.parquet")) and not list(Path(folder).rglob("*.parquet.crc"))
+
+
 def test_a_busy_day_of_a_site_lands_in_one_file(spark, lake):
     times = [f"2021-05-01T{h:02}:{m:02}:00+00:00" for h in range(24) for m in range(60)]
     lines = [line(f"alpha/s-{s}-2021-05-01T00-00-00-000001.csv.gz", 1, ts) for s in range(9) for ts in times]
