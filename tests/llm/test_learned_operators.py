@@ -1,5 +1,6 @@
 """Learned operators against held-out rows, and the pipeline on a small folder."""
 
+import itertools
 import os
 import random
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chargelake.llm import queries
-from chargelake.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from chargelake.llm.language_id import UNKNOWN, identify_languages, learn_languages, packed_ngrams
 from chargelake.llm.quality import learn_quality, quality_score
+from chargelake.llm.text import code_points
 from chargelake.llm.toxicity import learn_toxicity, toxicity_score
 
 
@@ -48,10 +50,18 @@ def test_each_language_is_calibrated_on_its_own_texts(spark):
     draw = random.Random(6)
     plain = [("xx", " ".join(draw.choices(["abc", "abd", "acd"], k=12))) for _ in range(2000)]
     varied = [("yy", "".join(draw.choices("efghijklmnopq ", k=50))) for _ in range(2000)]
-    models = learn_languages(spark.createDataFrame(plain + varied, "lang string, text string"), calibration_rows=20)
+    models = learn_languages(spark.createDataFrame(plain + varied, "lang string, text string"))
     assert models.ceilings[1] > models.ceilings[0] + 0.5
 
 
+def test_every_text_teaches_its_language(spark):
+    # Made-up texts of one word each; a word that is left out would be unknown to the only model.
+    words = ["".join(p) for p in itertools.product("abcdef", repeat=3)]
+    models = learn_languages(spark.createDataFrame([("xx", w) for w in words], "lang string, text string"))
+    grams = {int(g) for g in packed_ngrams(code_points(words)[0])[1]}
+    assert {int(g) for g in models.models[0].levels[-1][0]} == grams
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     told = queries.document_quality(spark, sf_small).join(labels, "doc_id").where("held_out").toPandas()
