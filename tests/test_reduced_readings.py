@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargelake.operators import bronze, sequences, silver
+from chargelake.operators import bronze, load, sequences, silver
 from tests.meter_rows import SCHEMA, line, small_meter_log
 
 
@@ -22,7 +22,9 @@ def log_with_falls(spark):
     return small_meter_log(spark).union(spark.createDataFrame(more, SCHEMA))
 
 
-@pytest.mark.parametrize(("reduced", "report"), [(silver.hour_tops, sequences.session_hourly_energy)])
+@pytest.mark.parametrize(
+    ("reduced", "report"), [(silver.hour_tops, sequences.session_hourly_energy), (silver.outer_readings, load.session_spans)]
+)
 def test_reduced_readings_give_the_same_report(spark, reduced, report):
     log = log_with_falls(spark)
     got, want = report(reduced(log)), report(silver.readings(bronze.to_bronze(log)))
