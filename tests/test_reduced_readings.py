@@ -1,10 +1,12 @@
-"""Reports that need few of a log's readings derive session keys for those alone."""
+"""Reports that need few of a log's readings derive session keys for those alone, and read the log once."""
 
 from __future__ import annotations
 
 import pytest
 
 from chargelake.operators import bronze, load, sequences, silver
+from chargelake.plans import queries as q
+from chargelake.sources.tables import table_path
 from tests.meter_rows import SCHEMA, line, small_meter_log
 
 
@@ -32,3 +34,10 @@ def test_reduced_readings_give_the_same_report(spark, reduced, report):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     per_line = plan[plan.rindex("Aggregate [file_path") :].split("\n", 1)[1]
     assert "concat_ws" not in per_line  # the session key
+
+
+def test_counter_check_reads_the_log_once(spark, scratch_dir):
+    log_with_falls(spark).write.parquet(table_path(scratch_dir, "meter_log"))
+    falls = q.counter_decrease_check(spark, scratch_dir)
+    assert [tuple(r) for r in falls.collect()] == [("alpha:s-7:2021-05-03T09:00:00.000000", 1, 1.0)]
+    assert "ReusedExchange" in falls._jdf.queryExecution().executedPlan().toString()
